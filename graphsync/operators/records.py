@@ -18,13 +18,14 @@ from graphsync.schema import kind_of
 REASONS = ("null_key", "null_properties", "bad_properties", "bad_timestamp")
 
 
-def validate(raw: DataFrame, kind) -> DataFrame:
+def validate(raw: DataFrame, kind, keep_parsed: bool = False) -> DataFrame:
     """Delivered rows with ``reason`` and decoded ``properties``; keeps every other column.
 
     Output columns: camelCase key, ``properties`` (decoded, null when not valid),
     ``properties_text`` (raw), ``timestamp``, ``reason`` and any extra raw columns
     (``delivery_id``, ``ingested_at``) unchanged. The JSON is parsed once per row in a
-    first projection and both the checks and the decoding read that result.
+    first projection and both the checks and the decoding read that result;
+    ``keep_parsed`` also returns it as ``_parsed`` (variant name and value per entry).
     """
     k = kind_of(kind)
     extras = [c for c in raw.columns if c not in k.raw_cols]
@@ -50,6 +51,7 @@ def validate(raw: DataFrame, kind) -> DataFrame:
         "timestamp",
         "reason",
         *extras,
+        *(["_parsed"] if keep_parsed else []),
     )
 
 

@@ -29,6 +29,7 @@ def node_changes(latest_nodes: DataFrame, stored_nodes: DataFrame) -> DataFrame:
         F.col("properties").alias("new_properties"),
         F.col("stored_timestamp").alias("old_ts"),
         F.col("timestamp").alias("new_ts"),
+        F.col("properties_text").alias("new_text"),
         "versions",
     )
 
@@ -78,6 +79,7 @@ def edge_changes(latest_edges: DataFrame, stored_edges: DataFrame, node_table: D
         F.col("properties").alias("new_properties"),
         F.col("stored_timestamp").alias("old_ts"),
         F.col("timestamp").alias("new_ts"),
+        F.col("properties_text").alias("new_text"),
         "versions",
     )
     creates = resolve_endpoints(
@@ -95,6 +97,7 @@ def edge_changes(latest_edges: DataFrame, stored_edges: DataFrame, node_table: D
         "new_properties",
         "old_ts",
         "new_ts",
+        "new_text",
         "versions",
     )
     others = base.where(F.col("action") != CREATE).withColumn("outcome", F.col("action"))
