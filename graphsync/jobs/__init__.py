@@ -8,7 +8,9 @@ session's shared folder (see ``graphsync.sources.sinks.shared_root``).
 
 Where a job's result can be stated in SQL, a ``<job>.sql`` file in this folder holds
 that statement, written for DuckDB over views named after the tables; the tests compare
-the job with it.
+the job with it. Shared steps live in ``_<step>.sql`` files; a statement names the steps
+it builds on in a first line ``-- with: step, step``, and ``reference_sql`` turns them
+into common table expressions in dependency order.
 """
 
 from __future__ import annotations
@@ -18,11 +20,39 @@ from pathlib import Path
 _SQL_DIR = Path(__file__).parent
 
 
+def _parts(text: str) -> tuple[list, str]:
+    lines = text.splitlines()
+    deps = []
+    if lines and lines[0].startswith("-- with:"):
+        deps = [d.strip() for d in lines[0][len("-- with:"):].split(",") if d.strip()]
+    return deps, text
+
+
+def _collect(name: str, order: list, seen: set) -> None:
+    if name in seen:
+        return
+    seen.add(name)
+    deps, _ = _parts((_SQL_DIR / f"_{name}.sql").read_text())
+    for d in deps:
+        _collect(d, order, seen)
+    order.append(name)
+
+
 def reference_sql(name: str) -> str | None:
     """The SQL statement stating what job ``name`` returns, or None when there is none."""
     p = _SQL_DIR / f"{name}.sql"
-    return p.read_text() if p.exists() else None
+    if not p.exists():
+        return None
+    deps, body = _parts(p.read_text())
+    order: list = []
+    seen: set = set()
+    for d in deps:
+        _collect(d, order, seen)
+    if not order:
+        return body
+    ctes = ",\n".join(f"{d} AS (\n{(_SQL_DIR / f'_{d}.sql').read_text()}\n)" for d in order)
+    return f"WITH {ctes}\n{body}"
 
 
 def reference_sql_all() -> dict:
-    return {p.stem: p.read_text() for p in sorted(_SQL_DIR.glob("*.sql"))}
+    return {p.stem: reference_sql(p.stem) for p in sorted(_SQL_DIR.glob("[!_]*.sql"))}
