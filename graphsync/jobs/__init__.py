@@ -51,7 +51,10 @@ def reference_sql(name: str) -> str | None:
     if not order:
         return body
     ctes = ",\n".join(f"{d} AS (\n{(_SQL_DIR / f'_{d}.sql').read_text()}\n)" for d in order)
-    return f"WITH {ctes}\n{body}"
+    statement = "\n".join(line for line in body.splitlines() if not line.startswith("--")).lstrip()
+    if statement[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{statement[5:]}"
+    return f"WITH {ctes}\n{statement}"
 
 
 def reference_sql_all() -> dict:
