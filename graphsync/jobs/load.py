@@ -31,7 +31,7 @@ def run_load(spark: SparkSession, base_dir: str, job: str = "load_graph") -> L.L
 
 def load_graph(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full load; one row per entity and outcome with the number of delivered rows."""
-    return L.outcome_counts(spark, run_load(spark, base_dir))
+    return L.outcome_counts(run_load(spark, base_dir))
 
 
 def upsert_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,12 +40,12 @@ def upsert_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
         spark, tables.node_deliveries(spark, base_dir), tables.graph_nodes(spark, base_dir),
         new_run_dir(spark, "upsert_nodes"),
     )
-    return spark.read.parquet(res.nodes)
+    return res.nodes
 
 
 def upsert_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     """The edge table after the node upsert and the edge upsert of the same delivery."""
-    return spark.read.parquet(run_load(spark, base_dir, "upsert_edges").edges)
+    return run_load(spark, base_dir, "upsert_edges").edges
 
 
 def node_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def node_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
         spark, tables.node_deliveries(spark, base_dir), tables.graph_nodes(spark, base_dir),
         new_run_dir(spark, "node_change_log"),
     )
-    log = spark.read.parquet(res.node_changes).where(F.col("action").isin(CREATE, UPDATE))
+    log = res.node_changes.where(F.col("action").isin(CREATE, UPDATE))
     return log.select(
         *NODE_KEY, "action", F.when(F.col("action") == UPDATE, F.col("nodeId")).alias("nodeId"),
         "old_properties", "new_properties", "old_ts", "new_ts",
@@ -65,12 +65,8 @@ def node_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
 def delivery_accounting(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per drop, entity and outcome, how many delivered rows ended so in a full load."""
     res = run_load(spark, base_dir, "delivery_accounting")
-    nodes = drop_outcomes(
-        spark.read.parquet(res.node_rows), spark.read.parquet(res.node_changes), NODE_KEY, "action", "node"
-    )
-    edges = drop_outcomes(
-        spark.read.parquet(res.edge_rows), spark.read.parquet(res.edge_changes), EDGE_KEY, "outcome", "edge"
-    )
+    nodes = drop_outcomes(res.node_rows, res.node_changes, NODE_KEY, "action", "node")
+    edges = drop_outcomes(res.edge_rows, res.edge_changes, EDGE_KEY, "outcome", "edge")
     return nodes.unionByName(edges)
 
 

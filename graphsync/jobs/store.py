@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from graphsync.operators import changes, mutate
 from graphsync.schema import EDGE, EDGE_KEY, NODE, NODE_KEY, RAW_EDGE_KEY, RAW_NODE_KEY
 from graphsync.sources import tables
-from graphsync.sources.sinks import new_run_dir, write_table
+from graphsync.sources.sinks import new_run_dir, read_back, write_and_read, write_table
 
 # Example point-read keys: the marketplace hub merchant, and the reverse of a stored edge.
 HUB_NODE = ("merchant", "mrc-hub-00001")
@@ -57,8 +57,7 @@ def delete_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "delete_nodes")
     write_table(nodes_after, f"{run}/nodes")
     write_table(edges_after, f"{run}/edges")
-    write_table(acks, f"{run}/acks")
-    return spark.read.parquet(f"{run}/acks")
+    return write_and_read(spark, acks, f"{run}/acks")
 
 
 def delete_edges(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,8 +66,7 @@ def delete_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     acks, edges_after = mutate.delete_edges(tables.graph_edges(spark, base_dir), req)
     run = new_run_dir(spark, "delete_edges")
     write_table(edges_after, f"{run}/edges")
-    write_table(acks, f"{run}/acks")
-    return spark.read.parquet(f"{run}/acks")
+    return write_and_read(spark, acks, f"{run}/acks")
 
 
 def clear_graph(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,4 +74,4 @@ def clear_graph(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "clear_graph")
     write_table(mutate.cleared(tables.graph_nodes(spark, base_dir)), f"{run}/nodes")
     write_table(mutate.cleared(tables.graph_edges(spark, base_dir)), f"{run}/edges")
-    return spark.read.parquet(f"{run}/nodes")
+    return read_back(spark, f"{run}/nodes", tables.graph_nodes(spark, base_dir).schema)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graphsync.operators import writes
 from graphsync.sources import tables
-from graphsync.sources.sinks import new_run_dir, write_table
+from graphsync.sources.sinks import new_run_dir, read_back, write_and_read, write_table
 
 
 def _log(spark: SparkSession, base_dir: str):
@@ -20,8 +20,7 @@ def retry_set(spark: SparkSession, base_dir: str) -> DataFrame:
 def dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sent records never acknowledged with SUCCESS; written to their own table."""
     path = f"{new_run_dir(spark, 'dead_letters')}/dead_letters"
-    write_table(writes.dead_letters(*_log(spark, base_dir)), path)
-    return spark.read.parquet(path)
+    return write_and_read(spark, writes.dead_letters(*_log(spark, base_dir)), path)
 
 
 def write_summary(spark: SparkSession, base_dir: str) -> DataFrame:

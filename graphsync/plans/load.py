@@ -21,7 +21,7 @@ the edge table, whose creates resolve endpoint ids against it.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,59 +81,60 @@ def check_inputs(node_rows, edge_rows, stored_nodes, stored_edges) -> None:
 
 @dataclass
 class LoadResult:
-    """Committed folders of one load."""
+    """Committed steps of one load: folder paths and the tables read back from them."""
 
-    node_rows: str
-    node_changes: str
-    nodes: str
-    edge_rows: str | None = None
-    edge_changes: str | None = None
-    edges: str | None = None
+    paths: dict = field(default_factory=dict)
+    tables: dict = field(default_factory=dict)
 
+    def __getattr__(self, name):
+        tables = self.__dict__.get("tables", {})
+        if name in tables:
+            return tables[name]
+        raise AttributeError(name)
 
-def upsert_nodes_steps(spark: SparkSession, node_rows: DataFrame, stored_nodes: DataFrame, out_dir: str) -> LoadResult:
-    """Steps 1-3: quarantine, node change set and new node table."""
+    def add(self, name: str, committed) -> DataFrame:
+        self.paths[name], self.tables[name] = committed
+        return self.tables[name]
+
+
+def upsert_nodes_steps(spark: SparkSession, node_rows: DataFrame, stored_nodes: DataFrame, out_dir: str,
+                       res: LoadResult | None = None) -> LoadResult:
+    """Steps 1-3: node quarantine, node change set and new node table."""
     require_columns(node_rows, RAW_NODE_COLS, "node deliveries")
     require_columns(stored_nodes, STORED_NODE_COLS, "stored nodes")
-    rows_path = write_step(spark, lambda: node_row_fates(node_rows), f"{out_dir}/node_rows", ["fate"])
-    rows = spark.read.parquet(rows_path)
-    changes_path = write_step(
+    res = res or LoadResult()
+    rows = res.add("node_rows", write_step(spark, lambda: node_row_fates(node_rows), f"{out_dir}/node_rows", ["fate"]))
+    changes = res.add("node_changes", write_step(
         spark,
         lambda: node_changes(latest(rows.where(F.col("fate") == VALID), NODE), stored_nodes),
         f"{out_dir}/node_changes",
         ["action"],
-    )
-    changes = spark.read.parquet(changes_path)
-    nodes_path = write_step(
+    ))
+    res.add("nodes", write_step(
         spark, lambda: apply_node_changes(stored_nodes, changes).select(*STORED_NODE_COLS), f"{out_dir}/nodes"
-    )
-    return LoadResult(rows_path, changes_path, nodes_path)
+    ))
+    return res
 
 
-def upsert_edges_steps(
-    spark: SparkSession,
-    edge_rows: DataFrame,
-    node_rows: DataFrame,
-    stored_edges: DataFrame,
-    node_table: DataFrame,
-    out_dir: str,
-):
+def upsert_edges_steps(spark: SparkSession, edge_rows: DataFrame, node_rows: DataFrame, stored_edges: DataFrame,
+                       node_table: DataFrame, out_dir: str, res: LoadResult | None = None) -> LoadResult:
     """Steps 4-6, after the node table is written: edge quarantine, change set, table."""
     require_columns(edge_rows, RAW_EDGE_COLS, "edge deliveries")
     require_columns(stored_edges, STORED_EDGE_COLS, "stored edges")
-    rows_path = write_step(spark, lambda: edge_row_fates(edge_rows, node_rows), f"{out_dir}/edge_rows", ["fate"])
-    rows = spark.read.parquet(rows_path)
-    changes_path = write_step(
+    res = res or LoadResult()
+    rows = res.add("edge_rows", write_step(
+        spark, lambda: edge_row_fates(edge_rows, node_rows), f"{out_dir}/edge_rows", ["fate"]
+    ))
+    changes = res.add("edge_changes", write_step(
         spark,
         lambda: edge_changes(latest(rows.where(F.col("fate") == VALID), EDGE), stored_edges, node_table),
         f"{out_dir}/edge_changes",
         ["outcome"],
-    )
-    changes = spark.read.parquet(changes_path)
-    edges_path = write_step(
+    ))
+    res.add("edges", write_step(
         spark, lambda: apply_edge_changes(stored_edges, changes).select(*STORED_EDGE_COLS), f"{out_dir}/edges"
-    )
-    return rows_path, changes_path, edges_path
+    ))
+    return res
 
 
 def load_graph(
@@ -144,31 +145,23 @@ def load_graph(
     stored_edges: DataFrame,
     out_dir: str,
 ) -> LoadResult:
-    """Run all six steps; nodes are written before edges. Returns the committed folders."""
+    """Run all six steps; nodes are written before edges. Returns the committed steps."""
     check_inputs(node_rows, edge_rows, stored_nodes, stored_edges)
     res = upsert_nodes_steps(spark, node_rows, stored_nodes, out_dir)
-    node_table = spark.read.parquet(res.nodes)
-    res.edge_rows, res.edge_changes, res.edges = upsert_edges_steps(
-        spark, edge_rows, node_rows, stored_edges, node_table, out_dir
-    )
-    return res
+    return upsert_edges_steps(spark, edge_rows, node_rows, stored_edges, res.nodes, out_dir, res)
 
 
-def outcome_counts(spark: SparkSession, res: LoadResult) -> DataFrame:
+def outcome_counts(res: LoadResult) -> DataFrame:
     """Per entity and outcome, the number of delivered rows that ended so.
 
     Read from the committed steps: rejected and dangling rows by fate, superseded rows as
     versions beyond the first, and one row per latest key by its action or outcome.
     """
     parts = []
-    for entity, rows_path, changes_path, col in (
+    for entity, rows, changes, col in (
         ("node", res.node_rows, res.node_changes, "action"),
         ("edge", res.edge_rows, res.edge_changes, "outcome"),
     ):
-        if rows_path is None:
-            continue
-        rows = spark.read.parquet(rows_path)
-        changes = spark.read.parquet(changes_path)
         parts.append(
             rows.where(F.col("fate") != VALID).groupBy(F.col("fate").alias("outcome")).agg(F.count(F.lit(1)).alias("n"))
             .select(F.lit(entity).alias("entity"), "outcome", "n")

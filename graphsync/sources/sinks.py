@@ -106,17 +106,31 @@ def completed_attempt(spark: SparkSession, step_dir: str):
     return None
 
 
-def write_step(spark: SparkSession, df_factory, step_dir: str, partition_by=None) -> str:
+def read_back(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a folder written by ``write_table`` with the schema it was written with (an
+    empty result has no data files to infer a schema from)."""
+    return spark.read.schema(schema).parquet(path)
+
+
+def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by=None) -> DataFrame:
+    """Write ``df`` to a new folder and return the written table, lineage cut."""
+    write_table(df, path, partition_by)
+    return read_back(spark, path, df.schema)
+
+
+def write_step(spark: SparkSession, df_factory, step_dir: str, partition_by=None):
     """Write one step of a job once, resuming after a stop.
 
     If an earlier run already committed this step, its output is reused (jobs are
     deterministic, so it equals what would be written now). Otherwise the DataFrame from
     ``df_factory()`` is written to a fresh attempt folder. An attempt that was stopped
-    half-way stays behind uncommitted and is never read. Returns the committed path.
+    half-way stays behind uncommitted and is never read. Returns the committed path and
+    the committed table.
     """
+    df = df_factory()
     done = completed_attempt(spark, step_dir)
     if done is not None:
-        return done
+        return done, read_back(spark, done, df.schema)
     path = f"{step_dir.rstrip('/')}/attempt-{uuid.uuid4().hex}"
-    write_table(df_factory(), path, partition_by)
-    return path
+    write_table(df, path, partition_by)
+    return path, read_back(spark, path, df.schema)
