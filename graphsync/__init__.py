@@ -8,4 +8,12 @@ DataFrame joins, aggregations and windows so that Catalyst and adaptive
 execution plan the work.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions and classes of this package that run on executors (pandas UDFs, batch
+# writers) are shipped by value, so workers need no install of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["schema"]
