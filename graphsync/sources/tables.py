@@ -64,12 +64,25 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(base_dir, name), TABLE_COLUMNS[name], name)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than the cluster has slots.
+
+    Delivery rows carry JSON text that every job parses; a small file with one row group
+    scans as one split and would parse on one core. Large inputs have far more splits
+    than slots and are returned unchanged, so no shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def node_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "node_deliveries")
+    return spread(read_table(spark, base_dir, "node_deliveries"))
 
 
 def edge_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "edge_deliveries")
+    return spread(read_table(spark, base_dir, "edge_deliveries"))
 
 
 def graph_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
