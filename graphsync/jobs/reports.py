@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from graphsync.functions import properties as P
 from graphsync.functions.text import nfc, normal_form
 from graphsync.operators import deliveries, profile, sketches
-from graphsync.operators.records import validate
+from graphsync.operators.records import keep_where, validate
 from graphsync.schema import EDGE, NODE, RAW_EDGE_KEY, RAW_NODE_KEY
 from graphsync.sources import tables
 from graphsync.sources.sinks import new_run_dir, write_table
@@ -69,14 +69,14 @@ def property_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def property_value_types(spark: SparkSession, base_dir: str) -> DataFrame:
     """JSON types of delivered node property values, per label and name."""
-    v = validate(tables.node_deliveries(spark, base_dir), NODE, keep_parsed=True).where(F.col("reason").isNull())
+    v = keep_where(validate(tables.node_deliveries(spark, base_dir), NODE, keep_parsed=True), F.col("reason").isNull())
     return profile.value_types(v.select("nodeLabel", P.entry_types(F.col("_parsed")).alias("types")))
 
 
 def reserved_property_report(spark: SparkSession, base_dir: str) -> DataFrame:
     gn, ge = tables.graph_nodes(spark, base_dir), tables.graph_edges(spark, base_dir)
-    dn = validate(tables.node_deliveries(spark, base_dir), NODE).where(F.col("reason").isNull())
-    de = validate(tables.edge_deliveries(spark, base_dir), EDGE).where(F.col("reason").isNull())
+    dn = keep_where(validate(tables.node_deliveries(spark, base_dir), NODE), F.col("reason").isNull())
+    de = keep_where(validate(tables.edge_deliveries(spark, base_dir), EDGE), F.col("reason").isNull())
     parts = [
         profile.reserved_usage(gn, "stored_node", "nodeLabel"),
         profile.reserved_usage(ge, "stored_edge", "edgeLabelTo"),
@@ -90,7 +90,7 @@ def reserved_property_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def new_property_names(spark: SparkSession, base_dir: str) -> DataFrame:
-    dn = validate(tables.node_deliveries(spark, base_dir), NODE).where(F.col("reason").isNull())
+    dn = keep_where(validate(tables.node_deliveries(spark, base_dir), NODE), F.col("reason").isNull())
     return profile.new_names(dn, tables.graph_nodes(spark, base_dir))
 
 

@@ -55,16 +55,36 @@ def validate(raw: DataFrame, kind, keep_parsed: bool = False) -> DataFrame:
     )
 
 
+def keep_where(df: DataFrame, cond) -> DataFrame:
+    """Rows of ``df`` where ``cond`` holds, evaluated once per row.
+
+    A plain ``where`` on a column derived from the parsed JSON would be pushed below the
+    projection that parses it, and Catalyst would inline and so repeat the parse (and run
+    it before any repartitioning). Exploding a zero- or one-element array selects the
+    same rows without a Filter operator, so the parse stays in one projection.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    kept = df.select(F.explode(F.when(cond, F.array(row)).otherwise(F.array().cast(F.ArrayType(row_type(df))))).alias("_r"))
+    return kept.select("_r.*")
+
+
+def row_type(df: DataFrame):
+    from pyspark.sql import types as T
+
+    return T.StructType(list(df.schema.fields))
+
+
 def decode(raw: DataFrame, kind) -> DataFrame:
     """Loadable rows as typed records: camelCase key, decoded properties, timestamp."""
     k = kind_of(kind)
-    return validate(raw, k).where(F.col("reason").isNull()).select(*k.key, "properties", "timestamp")
+    v = validate(raw, k)
+    return keep_where(v, F.col("reason").isNull()).select(*k.key, "properties", "timestamp")
 
 
 def rejects(raw: DataFrame, kind) -> DataFrame:
     """Rows that cannot be loaded, with their raw columns, ``delivery_id`` and ``reason``."""
     k = kind_of(kind)
-    v = validate(raw, k).where(F.col("reason").isNotNull())
+    v = keep_where(validate(raw, k), F.col("reason").isNotNull())
     return v.select(
         *[F.col(c).alias(r) for r, c in zip(k.raw_key, k.key)],
         F.col("properties_text").alias("properties"),
@@ -74,24 +94,24 @@ def rejects(raw: DataFrame, kind) -> DataFrame:
     )
 
 
-def winner_order(valid: DataFrame):
-    """Ordering of competing versions: highest timestamp, then greatest raw text (bytes)."""
-    return F.struct(F.col("timestamp"), F.col("properties_text"))
-
-
-def latest(valid: DataFrame, kind, extra_group=()) -> DataFrame:
+def latest(rows: DataFrame, kind, extra_group=(), valid=None) -> DataFrame:
     """One row per key (and ``extra_group`` columns): the winning version and the count.
 
     Uses a grouped ``max`` over ``(timestamp, properties_text, properties)`` rather than a
     window, so that map-side partial aggregation collapses a hot key before the shuffle.
-    Exact duplicates tie on every field and are interchangeable.
+    Exact duplicates tie on every field and are interchangeable. With ``valid`` (a
+    condition), only rows meeting it compete; it is applied inside the aggregation so
+    that the rows are parsed once.
     """
     k = kind_of(kind)
     group = list(extra_group) + list(k.key)
-    agg = valid.groupBy(*group).agg(
-        F.max(F.struct("timestamp", "properties_text", "properties")).alias("w"),
-        F.count(F.lit(1)).alias("versions"),
+    cond = valid if valid is not None else F.lit(True)
+    agg = rows.groupBy(*group).agg(
+        F.max(F.when(cond, F.struct("timestamp", "properties_text", "properties"))).alias("w"),
+        F.count_if(cond).alias("versions"),
     )
+    if valid is not None:
+        agg = agg.where(F.col("versions") > 0)
     return agg.select(
         *group,
         F.col("w.properties").alias("properties"),

@@ -64,11 +64,11 @@ def edge_row_fates(edge_rows: DataFrame, node_rows: DataFrame) -> DataFrame:
 
 
 def latest_nodes(node_rows: DataFrame) -> DataFrame:
-    return latest(node_row_fates(node_rows).where(F.col("fate") == VALID), NODE)
+    return latest(node_row_fates(node_rows), NODE, valid=F.col("fate") == VALID)
 
 
 def latest_edges(edge_rows: DataFrame, node_rows: DataFrame) -> DataFrame:
-    return latest(edge_row_fates(edge_rows, node_rows).where(F.col("fate") == VALID), EDGE)
+    return latest(edge_row_fates(edge_rows, node_rows), EDGE, valid=F.col("fate") == VALID)
 
 
 def check_inputs(node_rows, edge_rows, stored_nodes, stored_edges) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from graphsync.functions.properties import canonical
-from graphsync.operators.records import validate
+from graphsync.operators.records import keep_where, validate
 from graphsync.schema import NODE, NODE_KEY
 from graphsync.streaming.sources import commit_batch, committed
 
@@ -63,7 +63,7 @@ def _apply(key, pdfs, state):
 
 
 def run_change_feed(spark: SparkSession, node_stream: DataFrame, stored_nodes: DataFrame, state_dir: str) -> None:
-    valid = validate(node_stream, NODE).where(F.col("reason").isNull())
+    valid = keep_where(validate(node_stream, NODE), F.col("reason").isNull())
     rows = valid.select(*NODE_KEY, "timestamp", "properties_text",
                         F.to_json(canonical(F.col("properties"))).alias("canon"))
     stored = stored_nodes.select(*NODE_KEY, F.to_json(canonical(F.col("properties"))).alias("stored_canon"))

@@ -54,9 +54,7 @@ def run_node_stream(spark: SparkSession, node_stream: DataFrame, state_dir: str)
         .option("checkpointLocation", f"{state_dir}/checkpoints/quarantine")
         .trigger(availableNow=True).start()
     )
-    agg = checked.where(F.col("reason").isNull()).groupBy(*NODE_KEY).agg(
-        F.max(F.struct(*LATEST_FIELDS)).alias("w"), F.count(F.lit(1)).alias("versions")
-    ).select(*NODE_KEY, *[F.col(f"w.{c}").alias(c) for c in LATEST_FIELDS], "versions")
+    agg = latest(checked, NODE, valid=F.col("reason").isNull()).select(*NODE_KEY, *LATEST_FIELDS, "versions")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         commit_batch(batch.sparkSession, batch, f"{state_dir}/node_changes", batch_id)
@@ -132,10 +130,12 @@ def run_edge_stream(spark: SparkSession, node_stream: DataFrame, edge_stream: Da
         released = commit_batch(s, checked.where(F.col("endpoint_reason").isNull()).drop("endpoint_reason"),
                                 f"{state_dir}/released", batch_id)
         commit_batch(s, rejects(released, EDGE), f"{state_dir}/quarantine", batch_id)
-        v = validate(released, EDGE).where(F.col("reason").isNull())
-        commit_batch(s, latest(v, EDGE).drop("superseded"), f"{state_dir}/edge_changes", batch_id)
-        nv = validate(node_rows_b, NODE).where(F.col("reason").isNull())
-        commit_batch(s, latest(nv, NODE).drop("superseded"), f"{state_dir}/node_changes", batch_id)
+        v = validate(released, EDGE)
+        commit_batch(s, latest(v, EDGE, valid=F.col("reason").isNull()).drop("superseded"),
+                     f"{state_dir}/edge_changes", batch_id)
+        nv = validate(node_rows_b, NODE)
+        commit_batch(s, latest(nv, NODE, valid=F.col("reason").isNull()).drop("superseded"),
+                     f"{state_dir}/node_changes", batch_id)
         # Committing the held rows last marks the batch as done.
         commit_batch(s, checked.where(F.col("endpoint_reason").isNotNull()).drop("endpoint_reason"),
                      f"{state_dir}/held", batch_id)
