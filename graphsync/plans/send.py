@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphsync.operators.batches import DEFAULT_BUCKETS, assign_batches
+from graphsync.operators.batches import assign_batches, buckets_for
 from graphsync.schema import BATCH_SIZE, EDGE_KEY, NODE_KEY
 from graphsync.sources.sinks import write_and_read
 
@@ -63,9 +63,14 @@ def _call_writer(write_batch, task: str, attempt: int, key):
 
 
 def send_attempt(records: DataFrame, task: str, attempt: int, write_batch, batch_size: int = BATCH_SIZE,
-                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """One attempt for one task: batches, writer calls, one acknowledgement per record."""
+                 buckets: int | None = None) -> DataFrame:
+    """One attempt for one task: batches, writer calls, one acknowledgement per record.
+
+    Without ``buckets`` the bucket count follows the record count (see ``buckets_for``).
+    """
     key = _key_of(task)
+    if buckets is None:
+        buckets = buckets_for(records.count())
     batched = assign_batches(records.withColumn("task", F.lit(task)), key, batch_size=batch_size,
                              buckets=buckets).drop("task", "bucket")
     key_ddl = ", ".join(f"{c} string" for c in key)
@@ -87,7 +92,7 @@ class SendResult:
 
 
 def send_with_retry(spark: SparkSession, changes: dict, write_batch, out_dir: str,
-                    batch_size: int = BATCH_SIZE, buckets: int = DEFAULT_BUCKETS) -> SendResult:
+                    batch_size: int = BATCH_SIZE, buckets: int | None = None) -> SendResult:
     """Send ``changes`` (task name -> records with key, properties, timestamp) in task order,
     retrying failed records once. Returns all acknowledgements and the dead letters.
 
