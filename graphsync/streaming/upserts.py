@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from graphsync.functions.properties import canonical
 from graphsync.operators.endpoints import with_endpoint_reason
-from graphsync.operators.records import latest, rejects, validate
+from graphsync.operators.records import keep_where, latest, rejects, validate
 from graphsync.plans.merge import apply_edge_changes, apply_node_changes, edge_changes, node_changes
 from graphsync.schema import EDGE, EDGE_KEY, NODE, NODE_KEY, RAW_EDGE_COLS
 from graphsync.sources.sinks import completed_attempt, read_back
+from graphsync.sources.tables import spread
 from graphsync.streaming.sources import commit_batch, committed, committed_ids
 
 LATEST_FIELDS = ("timestamp", "properties_text", "properties")
@@ -119,7 +120,7 @@ def run_edge_stream(spark: SparkSession, node_stream: DataFrame, edge_stream: Da
         s = batch.sparkSession
         if batch_id in committed_ids(s, f"{state_dir}/held"):
             return
-        batch = batch.persist()
+        batch = spread(batch).persist()
         edge_rows_b = batch.where(F.col("entity") == "edge").select(*edge_cols)
         node_rows_b = batch.where(F.col("entity") == "node").select(
             "nodelabel", "nodename", "properties", "timestamp", "delivery_id", "ingested_at")
@@ -127,11 +128,14 @@ def run_edge_stream(spark: SparkSession, node_stream: DataFrame, edge_stream: Da
         seen = commit_batch(s, seen_prev.unionByName(node_rows_b.select("nodelabel", "nodename")).distinct(),
                             f"{state_dir}/seen", batch_id)
         checked = with_endpoint_reason(held_prev.unionByName(edge_rows_b), seen)
-        released = commit_batch(s, checked.where(F.col("endpoint_reason").isNull()).drop("endpoint_reason"),
-                                f"{state_dir}/released", batch_id)
-        commit_batch(s, rejects(released, EDGE), f"{state_dir}/quarantine", batch_id)
-        v = validate(released, EDGE)
-        commit_batch(s, latest(v, EDGE, valid=F.col("reason").isNull()).drop("superseded"),
+        released = commit_batch(
+            s, validate(keep_where(checked, F.col("endpoint_reason").isNull()).drop("endpoint_reason"), EDGE),
+            f"{state_dir}/released", batch_id)
+        bad = released.where(F.col("reason").isNotNull()).select(
+            *[F.col(c).alias(r) for r, c in zip(EDGE.raw_key, EDGE.key)],
+            F.col("properties_text").alias("properties"), "timestamp", "delivery_id", "reason")
+        commit_batch(s, bad, f"{state_dir}/quarantine", batch_id)
+        commit_batch(s, latest(released, EDGE, valid=F.col("reason").isNull()).drop("superseded"),
                      f"{state_dir}/edge_changes", batch_id)
         nv = validate(node_rows_b, NODE)
         commit_batch(s, latest(nv, NODE, valid=F.col("reason").isNull()).drop("superseded"),
