@@ -1,8 +1,9 @@
 """Where every delivered row of a load went, per drop.
 
 Row fates come from the load's ``*_rows`` step and key outcomes from its ``*_changes``
-step. Valid rows are counted per (drop, key) with map-side partial aggregation, so a key
-delivered in a third of all rows never reaches one task as raw rows. Of the valid rows
+step. Valid rows are counted per (drop, key) and per (key, version) with map-side partial
+aggregation before any join, so a key delivered in a third of all rows never reaches one
+task as raw rows. Of the valid rows
 of a key, one row carrying the winning version takes the key's outcome; the rest are
 ``superseded``. When the winning version arrived in several drops, the latest drop
 (highest ``delivery_id``) holds the winning row.
@@ -25,11 +26,11 @@ def drop_outcomes(rows: DataFrame, changes: DataFrame, key, outcome_col: str, en
     valid = rows.where(F.col("fate") == VALID)
     per_drop = valid.groupBy("delivery_id", *key).agg(F.count(F.lit(1)).alias("rows"))
     winners = changes.select(*key, F.col(outcome_col).alias("outcome"), "new_ts", "new_text")
+    versions = valid.groupBy(*key, "timestamp", "properties_text").agg(F.max("delivery_id").alias("last_drop"))
     won_in = (
-        valid.join(winners, key, "inner")
+        versions.join(winners, key, "inner")
         .where((F.col("timestamp") == F.col("new_ts")) & (F.col("properties_text") == F.col("new_text")))
-        .groupBy(*key)
-        .agg(F.max("delivery_id").alias("win_drop"))
+        .select(*key, F.col("last_drop").alias("win_drop"))
     )
     w = per_drop.join(won_in, key, "left").join(winners.select(*key, "outcome"), key, "left")
     is_win = F.col("delivery_id") == F.col("win_drop")
