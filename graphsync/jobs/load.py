@@ -171,3 +171,28 @@ def assign_write_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     sent = write_and_read(spark, sent, f"{new_run_dir(spark, 'assign_write_batches')}/records")
     return assign_batches(sent, NODE_KEY, buckets=buckets_for(sent.count())).select(*NODE_KEY, "task", "batch")
+
+
+def edge_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Created and updated edge keys of a full load with properties before and after.
+
+    The log is the create and update partitions of the edge change set written beside the
+    new edge table; refused creates are absent. ``edgeId`` is the stored id for updates
+    and the new id for creates.
+    """
+    res = run_load(spark, base_dir, "edge_change_log")
+    log = res.edge_changes.where(F.col("outcome").isin(CREATE, UPDATE))
+    return log.select(
+        *EDGE_KEY, F.col("outcome").alias("action"), "edgeId", "nodeIdFrom", "nodeIdTo", "old_properties",
+        "new_properties", "old_ts", "new_ts",
+    )
+
+
+def node_property_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per updated node key and property name whose values changed: the stored and the
+    delivered values (sorted), and whether the name was added, removed or changed.
+    Bookkeeping names are left out, as in classification."""
+    from graphsync.operators.profile import property_diff
+
+    _, _, ch = _node_change_set(spark, base_dir)
+    return property_diff(ch.where(F.col("action") == UPDATE), NODE_KEY)
