@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graphsync.operators import writes
 from graphsync.sources import tables
-from graphsync.sources.sinks import new_run_dir, read_back, write_and_read, write_table
+from graphsync.sources.sinks import new_run_dir, write_and_read
 
 
 def _log(spark: SparkSession, base_dir: str):

@@ -160,7 +160,3 @@ def current_edges(spark: SparkSession, stored_nodes: DataFrame, stored_edges: Da
     lat = latest_from_log(spark, f"{state_dir}/edge_changes", EDGE_KEY)
     return apply_edge_changes(stored_edges, edge_changes(lat, stored_edges, node_table))
 
-
-__all__ = [
-    "run_node_stream", "run_edge_stream", "current_nodes", "current_edges", "canonical_table", "EDGE",
-]

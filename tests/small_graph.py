@@ -5,8 +5,6 @@ All names and values are made up for the tests.
 
 from __future__ import annotations
 
-import json
-
 from graphsync.schema import STORED_EDGE_SCHEMA, STORED_NODE_SCHEMA
 
 NODE_DELIVERY_DDL = "nodelabel string, nodename string, properties string, timestamp bigint, delivery_id bigint, ingested_at timestamp"
@@ -93,5 +91,3 @@ def expected_counts(rows, index):
         out[r[index]] = out.get(r[index], 0) + 1
     return out
 
-
-__all__ = ["frames", "DELIVERED_NODES", "DELIVERED_EDGES", "STORED_NODES", "STORED_EDGES", "json"]
