@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from graphsync.functions import properties as P
 from graphsync.functions.keys import any_null_part
@@ -64,16 +65,11 @@ def keep_where(df: DataFrame, cond) -> DataFrame:
     same rows without a Filter operator, so the parse stays in one projection.
     """
     row = F.struct(*[F.col(c) for c in df.columns])
-    kept = df.select(F.explode(F.when(cond, F.array(row)).otherwise(F.array().cast(F.ArrayType(row_type(df))))).alias("_r"))
+    none = F.array().cast(T.ArrayType(T.StructType(list(df.schema.fields))))
+    kept = df.select(F.explode(F.when(cond, F.array(row)).otherwise(none)).alias("_r"))
     return kept.select("_r.*")
 
 
-def row_type(df: DataFrame):
-    from pyspark.sql import types as T
-
-    return T.StructType(list(df.schema.fields))
-
-
 def decode(raw: DataFrame, kind) -> DataFrame:
     """Loadable rows as typed records: camelCase key, decoded properties, timestamp."""
     k = kind_of(kind)
