@@ -58,4 +58,5 @@ def reference_sql(name: str) -> str | None:
 
 
 def reference_sql_all() -> dict:
+    """All reference statements by job name."""
     return {p.stem: reference_sql(p.stem) for p in sorted(_SQL_DIR.glob("[!_]*.sql"))}

@@ -14,6 +14,7 @@ def _log(spark: SparkSession, base_dir: str):
 
 
 def retry_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outbox rows that no SUCCESS acknowledgement matches, with the reason."""
     return writes.retry_set(*_log(spark, base_dir))
 
 
@@ -24,16 +25,20 @@ def dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per drop, task and attempt of the outbox: successes, failures and overall status."""
     return writes.write_summary(*_log(spark, base_dir))
 
 
 def ack_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per drop, task and attempt: sent, ok, failed, unacknowledged, repeated and stray acknowledgements."""
     return writes.reconciliation(*_log(spark, base_dir))
 
 
 def write_failures_by_reason(spark: SparkSession, base_dir: str) -> DataFrame:
+    """FAILURE acknowledgements per task and message: acks, distinct records and share."""
     return writes.failures_by_reason(tables.write_acks(spark, base_dir))
 
 
 def write_latency_by_task(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per task and attempt: acknowledged outbox rows and their acknowledgement latency."""
     return writes.latency(*_log(spark, base_dir))
