@@ -86,11 +86,36 @@ class LoadResult:
     paths: dict = field(default_factory=dict)
     tables: dict = field(default_factory=dict)
 
-    def __getattr__(self, name):
-        tables = self.__dict__.get("tables", {})
-        if name in tables:
-            return tables[name]
-        raise AttributeError(name)
+    def _table(self, name: str) -> DataFrame:
+        if name not in self.tables:
+            raise AttributeError(f"step {name} has not run")
+        return self.tables[name]
+
+    @property
+    def node_rows(self) -> DataFrame:
+        """Every delivered node row with its ``fate``; the reject fates are the quarantine."""
+        return self._table("node_rows")
+
+    @property
+    def node_changes(self) -> DataFrame:
+        return self._table("node_changes")
+
+    @property
+    def nodes(self) -> DataFrame:
+        return self._table("nodes")
+
+    @property
+    def edge_rows(self) -> DataFrame:
+        """Every delivered edge row with its ``fate`` (``dangling`` first, then rejects)."""
+        return self._table("edge_rows")
+
+    @property
+    def edge_changes(self) -> DataFrame:
+        return self._table("edge_changes")
+
+    @property
+    def edges(self) -> DataFrame:
+        return self._table("edges")
 
     def add(self, name: str, committed) -> DataFrame:
         self.paths[name], self.tables[name] = committed
