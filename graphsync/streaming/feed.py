@@ -1,13 +1,20 @@
 """Change feed: node creations and updates emitted as delivered rows stream in.
 
-A custom stateful operator (``applyInPandasWithState``) keeps, per node key, the version
-applied so far (timestamp and raw text) and its canonical properties. Each arriving row
-is joined to the stored node of its key (stream-static join), so the first version of a
-stored key is compared with the stored properties. A version is applied when it beats
-the applied one by (timestamp, raw text); it is emitted as ``create`` when the key was
-neither stored nor applied before, as ``update`` when its canonical properties differ
-from the previous ones, and not at all when they are equal. State lives in the query's
-checkpoint, so a restart continues where it stopped.
+Two streaming queries in sequence. The first is the node upsert stream
+(``upserts.run_node_stream``): a map-side-combined stateful maximum per key whose
+micro-batches commit a change log with at most one row per key per batch. The second
+reads that log as a file stream and runs a custom stateful operator
+(``applyInPandasWithState``) that keeps, per node key, the version applied so far
+(timestamp and raw text) and its canonical properties. Because the log is already
+reduced per key, no group of the operator grows with the raw rows, however hot a key is.
+
+Each log row is joined to the stored node of its key (stream-static join), so the first
+version of a stored key is compared with the stored properties. A version is applied
+when it beats the applied one by (timestamp, raw text); it is emitted as ``create`` when
+the key was neither stored nor applied before, as ``update`` when its canonical
+properties differ from the previous ones, and not at all when they are equal. A row
+seen twice (a log batch rewritten after a stop) does not beat itself and emits nothing.
+State lives in the queries' checkpoints, so a restart continues where it stopped.
 """
 
 from __future__ import annotations
@@ -17,9 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from graphsync.functions.properties import canonical
-from graphsync.operators.records import keep_where, validate
-from graphsync.schema import NODE, NODE_KEY
-from graphsync.streaming.sources import commit_batch, committed
+from graphsync.schema import NODE_KEY
+from graphsync.streaming.sources import commit_batch, committed, file_stream
+from graphsync.streaming.upserts import latest_schema, run_node_stream
 
 FEED_SCHEMA = ("nodeLabel string, nodeName string, action string, timestamp bigint, properties_text string, "
                "canonical_json string")
@@ -62,10 +69,17 @@ def _apply(key, pdfs, state):
         })
 
 
-def run_change_feed(spark: SparkSession, node_stream: DataFrame, stored_nodes: DataFrame, state_dir: str) -> None:
-    valid = keep_where(validate(node_stream, NODE), F.col("reason").isNull())
-    rows = valid.select(*NODE_KEY, "timestamp", "properties_text",
-                        F.to_json(canonical(F.col("properties"))).alias("canon"))
+def run_change_feed(spark: SparkSession, node_stream: DataFrame, stored_nodes: DataFrame, state_dir: str,
+                    max_files_per_trigger: int | None = None) -> None:
+    """Run the node upsert stream, then emit feed events from its change log.
+
+    ``max_files_per_trigger`` bounds how many log files one feed micro-batch takes.
+    """
+    run_node_stream(spark, node_stream, state_dir)
+    log = file_stream(spark, f"{state_dir}/node_changes/batch=*/attempt-*/*.parquet", latest_schema(NODE_KEY),
+                      max_files_per_trigger)
+    rows = log.select(*NODE_KEY, "timestamp", "properties_text",
+                      F.to_json(canonical(F.col("properties"))).alias("canon"))
     stored = stored_nodes.select(*NODE_KEY, F.to_json(canonical(F.col("properties"))).alias("stored_canon"))
     joined = rows.join(stored, list(NODE_KEY), "left")
     feed = joined.groupBy(*NODE_KEY).applyInPandasWithState(

@@ -11,11 +11,12 @@ from graphsync.sources.sinks import completed_attempt, list_names, read_back, wr
 
 
 def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of a folder (or one Parquet file) read as a stream, new files as they land."""
+    """Parquet files of a folder, a glob, or one Parquet file read as a stream, new files as
+    they land."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet"):
+    if path.endswith(".parquet") and not any(ch in path for ch in "*?["):
         # A single file: a one-file glob under its folder.
         parent = path.rstrip("/").rsplit("/", 1)[0]
         return reader.option("basePath", parent).parquet(path[:-1] + "[" + path[-1] + "]")

@@ -34,7 +34,8 @@ from graphsync.streaming.sources import commit_batch, committed, committed_ids
 LATEST_FIELDS = ("timestamp", "properties_text", "properties")
 
 
-def _latest_schema(key):
+def latest_schema(key):
+    """Schema of a change log: key, winning timestamp, raw text and properties, versions."""
     from pyspark.sql import types as T
 
     from graphsync.schema import PROPS
@@ -71,7 +72,7 @@ def run_node_stream(spark: SparkSession, node_stream: DataFrame, state_dir: str)
 
 def latest_from_log(spark: SparkSession, folder: str, key) -> DataFrame:
     """The latest version per key over all committed batches of a change log."""
-    log = committed(spark, folder, _latest_schema(key))
+    log = committed(spark, folder, latest_schema(key))
     return log.groupBy(*key).agg(F.max(F.struct(*LATEST_FIELDS)).alias("w"), F.max("versions").alias("versions")).select(
         *key, *[F.col(f"w.{c}").alias(c) for c in LATEST_FIELDS], "versions"
     )

@@ -91,3 +91,31 @@ def test_change_feed_emits_creates_and_updates_once(spark, data_dir, scratch):
             res.node_changes.where(F.col("action") != "skip").collect()}
     got = {(r["nodeLabel"], r["nodeName"], r["action"]) for r in events.collect()}
     assert got == want
+
+
+def test_change_feed_over_many_batches_ends_in_the_final_state(spark, data_dir, scratch):
+    import json
+
+    base = f"{data_dir}/sf0.001"
+    nd, gn = tables.node_deliveries(spark, base), tables.graph_nodes(spark, base)
+    landing = f"{scratch}/landing"
+    _land(nd, f"{landing}/n", 5)
+    state = f"{scratch}/state"
+    ns = file_stream(spark, f"{landing}/n/*", nd.schema, max_files_per_trigger=1)
+    feed.run_change_feed(spark, ns, gn, state, max_files_per_trigger=1)
+    events = sorted(feed.feed_events(spark, state).collect(), key=lambda r: (r["batch"], r["timestamp"]))
+    assert len({r["batch"] for r in events}) > 1
+    final = {(r["nodeLabel"], r["nodeName"]): r for r in L.upsert_nodes_steps(spark, nd, gn, f"{scratch}/b").nodes
+             .select("nodeLabel", "nodeName", F.to_json(canonical(F.col("properties"))).alias("c")).collect()}
+    stored = {(r["nodeLabel"], r["nodeName"]) for r in gn.select("nodeLabel", "nodeName").collect()}
+    last, first = {}, {}
+    for r in events:
+        k = (r["nodeLabel"], r["nodeName"])
+        first.setdefault(k, r["action"])
+        last[k] = r
+    for k, r in last.items():
+        assert json.loads(r["canonical_json"]) == json.loads(final[k]["c"])
+    for k, a in first.items():
+        assert (a == "create") == (k not in stored)
+    creates = [r for r in events if r["action"] == "create"]
+    assert len(creates) == len({(r["nodeLabel"], r["nodeName"]) for r in creates})
