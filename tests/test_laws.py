@@ -1,4 +1,4 @@
-"""Laws of a full load on the driver's tables: every row is accounted for, keys and ids stay
+"""Laws of a full load on the shared test tables: every row is accounted for, keys and ids stay
 unique, created edges have endpoints, partitioning does not matter, a reload only skips."""
 
 from pyspark.sql import functions as F
