@@ -196,3 +196,12 @@ def node_property_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 
     _, _, ch = _node_change_set(spark, base_dir)
     return property_diff(ch.where(F.col("action") == UPDATE), NODE_KEY)
+
+
+def edge_property_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per updated edge key and property name whose values changed: the stored and the
+    delivered values (sorted), and whether the name was added, removed or changed."""
+    from graphsync.operators.profile import property_diff
+
+    ch = _edge_change_set(spark, base_dir)
+    return property_diff(ch.where(F.col("outcome") == UPDATE), EDGE_KEY)
