@@ -1,5 +1,5 @@
-"""Physical plans: no Python evaluation or Cartesian products in the load, pruned and
-pushed-down scans for point reads."""
+"""Physical plans: no Python evaluation, Cartesian products or windows in the load, pruned
+and pushed-down scans for point reads."""
 
 from graphsync.jobs import store
 from graphsync.plans import load as L
@@ -20,7 +20,7 @@ def test_load_plans_stay_on_the_jvm(spark, data_dir):
     plans = [_plan(L.node_row_fates(nd)), _plan(ch), _plan(apply_node_changes(gn, ch)),
              _plan(edge_changes(L.latest_edges(ed, nd), ge, apply_node_changes(gn, ch)))]
     for p in plans:
-        for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "Window"):
             assert bad not in p
 
 
