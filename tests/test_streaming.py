@@ -119,3 +119,27 @@ def test_change_feed_over_many_batches_ends_in_the_final_state(spark, data_dir,
         assert (a == "create") == (k not in stored)
     creates = [r for r in events if r["action"] == "create"]
     assert len(creates) == len({(r["nodeLabel"], r["nodeName"]) for r in creates})
+
+
+def test_counts_survive_a_restart_with_new_files(spark, data_dir, scratch):
+    base = f"{data_dir}/sf0.001"
+    nd, ed = tables.node_deliveries(spark, base), tables.edge_deliveries(spark, base)
+    ids = sorted(r[0] for r in nd.select("delivery_id").union(ed.select("delivery_id")).distinct().collect())
+    half = ids[len(ids) // 2]
+    landing, state = f"{scratch}/landing", f"{scratch}/state"
+
+    def run():
+        ns = file_stream(spark, f"{landing}/n/*", nd.schema, max_files_per_trigger=1)
+        es = file_stream(spark, f"{landing}/e/*", ed.schema, max_files_per_trigger=1)
+        counts.run_reject_counts(ns, es, state)
+
+    write_table(nd.where(F.col("delivery_id") < half), f"{landing}/n/first")
+    write_table(ed.where(F.col("delivery_id") < half), f"{landing}/e/first")
+    run()
+    run()  # a restart with nothing new
+    write_table(nd.where(F.col("delivery_id") >= half), f"{landing}/n/second")
+    write_table(ed.where(F.col("delivery_id") >= half), f"{landing}/e/second")
+    run()
+    got = counts.final_counts(spark, state, "reject_counts", counts.REJECT_SCHEMA, counts.REJECT_KEY)
+    want = counts.reasons(nd, ed).groupBy(F.window("ingested_at", "1 hour").start.alias("window_start"), "entity", "reason").count()
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
