@@ -43,7 +43,7 @@ def connected_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each stored node's connected component (its smallest nodeId) and the component's size."""
     shared_root(spark)
     nodes, edges = _g(spark, base_dir)
-    return graph.connected_components(spark, nodes, edges)
+    return graph.connected_components(nodes, edges)
 
 
 def k_hop_neighborhood(spark: SparkSession, base_dir: str, label: str | None = None, name: str | None = None) -> DataFrame:

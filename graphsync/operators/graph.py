@@ -124,20 +124,21 @@ def undirected_pairs(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return e.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Component (smallest nodeId in it, byte order) and size for every stored node.
-
-    Alternating large-star / small-star rounds (Kiveris et al., "Connected Components in
-    MapReduce and Beyond", SoCC 2014) over the edge list as (vertex, parent) pairs. Each
-    round is two grouped aggregations and joins; the pair table is checkpointed to the
-    session's checkpoint folder every round, which cuts lineage and survives lost
-    executors. Rounds stop when a round changes nothing.
+def component_roots(pairs: DataFrame) -> DataFrame:
+    """The smallest member ``root`` of the component of every vertex ``v`` of an edge list.
+
+    ``pairs`` has the columns ``(v, u)`` of any orderable type. Alternating large-star /
+    small-star rounds (Kiveris et al., "Connected Components in MapReduce and Beyond",
+    SoCC 2014), each two grouped aggregations and joins. The pair table is checkpointed
+    every round, which cuts lineage and survives lost executors. Rounds go on until one
+    changes nothing, which count and two 64-bit digests of the pair table tell in one
+    aggregation. Roots themselves are returned too; self-loops and nulls are ignored.
     """
-    pairs = undirected_pairs(nodes, edges).select(F.col("b").alias("v"), F.col("a").alias("u"))
-    # (v, u): edge between v and u with u < v; the star operations converge to (v, root).
-    cur = pairs.checkpoint()
-    for _ in range(max_rounds):
-        # Large star: link every larger neighbour of u to min(N(u) + u).
+    cur = pairs.where(F.col("v") != F.col("u")).select(
+        F.greatest("v", "u").alias("v"), F.least("v", "u").alias("u")).distinct().checkpoint()
+    before = None
+    while True:
+        # Large star: link every larger neighbour of x to the smallest of x's neighbours and x.
         both = cur.select(F.col("u").alias("x"), F.col("v").alias("y")).unionByName(
             cur.select(F.col("v").alias("x"), F.col("u").alias("y"))
         )
@@ -148,16 +149,23 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
             .select(F.col("y").alias("v"), F.least("m", "x").alias("u"))
         )
         large = large.where(F.col("v") != F.col("u")).distinct()
-        # Small star: link u and its smaller neighbours to min(smaller neighbours + u).
+        # Small star: link v and its smaller neighbours to the smallest of them.
         sm = large.groupBy("v").agg(F.min("u").alias("m"))
         small_a = large.join(sm, "v").select(F.col("u").alias("v"), F.col("m").alias("u"))
         small_b = sm.select(F.col("v"), F.col("m").alias("u"))
-        nxt = small_a.unionByName(small_b).where(F.col("v") != F.col("u")).distinct().checkpoint()
-        changed = nxt.join(cur, ["v", "u"], "left_anti").limit(1).count() + cur.join(nxt, ["v", "u"], "left_anti").limit(1).count()
-        cur = nxt
-        if changed == 0:
+        cur = small_a.unionByName(small_b).where(F.col("v") != F.col("u")).distinct().checkpoint()
+        after = cur.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("v", "u")), F.bit_xor(F.xxhash64("u", "v", "u"))).first()
+        if after == before:
             break
+        before = after
     roots = cur.groupBy("v").agg(F.min("u").alias("root"))
+    return roots.unionByName(roots.select(F.col("root").alias("v"), "root").distinct())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Component (smallest nodeId in it, byte order) and size for every stored node."""
+    pairs = undirected_pairs(nodes, edges).select(F.col("b").alias("v"), F.col("a").alias("u"))
+    roots = component_roots(pairs)
     ids = nodes.select("nodeId").distinct()
     comp = ids.join(roots.withColumnRenamed("v", "nodeId"), "nodeId", "left").select(
         "nodeId", F.coalesce(F.col("root"), F.col("nodeId")).alias("component")

@@ -31,7 +31,7 @@ def test_components_equal_union_find(spark, data_dir):
     for i in ids:
         members[find(i)].append(i)
     want = {i: (min(m), len(m)) for m in members.values() for i in m}
-    got = {r["nodeId"]: (r["component"], r["size"]) for r in graph.connected_components(spark, nodes, edges).collect()}
+    got = {r["nodeId"]: (r["component"], r["size"]) for r in graph.connected_components(nodes, edges).collect()}
     assert got == want
 
 
@@ -39,7 +39,7 @@ def test_components_ignore_direction_and_duplicates(spark):
     nodes = spark.createDataFrame([(x,) for x in "abcdef"], "nodeId string")
     e1 = spark.createDataFrame([("a", "b"), ("c", "b"), ("d", "c"), ("e", "f"), ("f", "e"), ("e", "e"), ("a", "zz")],
                                "nodeIdFrom string, nodeIdTo string")
-    got = {r["nodeId"]: (r["component"], r["size"]) for r in graph.connected_components(spark, nodes, e1).collect()}
+    got = {r["nodeId"]: (r["component"], r["size"]) for r in graph.connected_components(nodes, e1).collect()}
     assert got == {"a": ("a", 4), "b": ("a", 4), "c": ("a", 4), "d": ("a", 4), "e": ("e", 2), "f": ("e", 2)}
 
 
