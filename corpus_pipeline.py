@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graphsync.llm import decision_lists, mixing, simhash
+from graphsync.llm import decision_lists, mixing, personal_data, pieces, simhash
+from graphsync.llm.jobs import piece_model
 from graphsync.sources.sinks import new_run_dir, write_and_read
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the learned quality rules keep."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return decision_lists.judged(docs, labels).where("kept").select(*docs.columns)
+    return decision_lists.kept(docs, labels)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,15 +24,27 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return simhash.keep_one_per_group(docs)
 
 
+def personal_data_redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents with personal data replaced by its kind."""
+    return personal_data.redacted(docs)
+
+
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix by source weights takes them."""
     return mixing.taken(docs)
 
 
+def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Sampled SentencePiece segmentations of every document."""
+    return pieces.sampled(docs, piece_model())
+
+
 STAGES = [
     ("quality rules", quality_rules),
     ("near-duplicates", near_duplicates),
+    ("personal data", personal_data_redacted),
     ("source mix", source_mix),
+    ("pieces", encoded),
 ]
 
 

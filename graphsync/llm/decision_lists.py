@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphsync.llm.text import SPACES, fold, let, whole, words
+from graphsync.llm.text import SPACES, fold, let, where_computed, whole, words
 from graphsync.sources.sinks import new_run_dir, write_and_read
 
 #: Words in a window when looking for repetition within a text.
@@ -191,3 +191,8 @@ def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return with_statistics(docs).withColumns({"base_failed": failed, "rule": verdict(rules)}).withColumn(
         "kept", ~F.col("base_failed") & F.col("rule").isNull())
+
+
+def kept(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, columns as given."""
+    return where_computed(judged(docs, labels), F.col("kept")).select(*docs.columns)

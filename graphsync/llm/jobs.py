@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphsync.llm import decision_lists, mixing, simhash
+from graphsync.llm import decision_lists, mixing, personal_data, pieces, secrets, simhash
+from graphsync.sources.sinks import new_run_dir, write_and_read
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def piece_model() -> str:
+    """The SentencePiece file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents the learned quality rules keep, with the counts behind it."""
     out = decision_lists.judged(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
@@ -28,3 +36,22 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of every document a mix by source weights takes."""
     out = mixing.mixed(_table(spark, base_dir, "documents"))
     return out.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where personal data stands in every document."""
+    found = personal_data.with_candidates(_table(spark, base_dir, "documents")).select("doc_id", "base", "more")
+    found = write_and_read(spark, found, f"{new_run_dir(spark, 'personal-data')}/found")
+    return personal_data.summary(personal_data.with_spans(found, personal_data.learn(found)))
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where secrets stand in every document."""
+    docs = _table(spark, base_dir, "documents")
+    found = write_and_read(spark, secrets.with_known(docs).select("doc_id", "base", "runs"), f"{new_run_dir(spark, 'secrets')}/found")
+    return secrets.summary(secrets.with_spans(found, secrets.learn(secrets.samples(found, docs))))
+
+
+def sampled_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two different sampled SentencePiece segmentations of every document."""
+    return pieces.sampled(_table(spark, base_dir, "documents"), piece_model())

@@ -97,5 +97,5 @@ def mixed(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS, seed
 
 def taken(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 0) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as it is taken."""
-    out = mixed(docs, weights, max_repeats, seed).where(F.col("copies") > 0)
-    return out.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    return mixed(docs, weights, max_repeats, seed).withColumn(
+        "_copy", F.explode(F.array_repeat(F.lit(True), F.col("copies")))).select(*docs.columns)
