@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphsync.llm import decision_lists, mixing, personal_data, pieces, secrets, simhash
+from graphsync.llm import decision_lists, mixing, personal_data, pieces, secrets, simhash, toxicity, warc
+from graphsync.llm.text import fold
 from graphsync.sources.sinks import new_run_dir, write_and_read
 
 
@@ -20,6 +21,14 @@ def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def toxicity_scores(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFrame:
+    """Toxicity of every document. One fold of the labels is held out, to measure it on."""
+    docs, held_out = _table(spark, base_dir, "documents"), fold(F.col("doc_id"), folds) == 0
+    model = toxicity.learn(docs, _table(spark, base_dir, "labels").where(~held_out))
+    return toxicity.scored(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
+
+
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents the learned quality rules keep, with the counts behind it."""
     out = decision_lists.judged(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
@@ -55,3 +64,9 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two different sampled SentencePiece segmentations of every document."""
     return pieces.sampled(_table(spark, base_dir, "documents"), piece_model())
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages as web archives, and list their records as the archives hold them."""
+    archives = warc.write(_table(spark, base_dir, "pages"), new_run_dir(spark, "archived-pages"))
+    return warc.read(archives, with_payload=False).drop("payload")
