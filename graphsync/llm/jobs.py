@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphsync.llm import decision_lists, mixing, personal_data, pieces, secrets, simhash, toxicity, warc
+from graphsync.llm import decision_lists, katz, mixing, personal_data, pieces, secrets, simhash, toxicity, warc
 from graphsync.llm.text import fold
 from graphsync.sources.sinks import new_run_dir, write_and_read
 
@@ -29,6 +29,14 @@ def toxicity_scores(spark: SparkSession, base_dir: str, folds: int = 5) -> DataF
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
 
 
+def language_model_scores(spark: SparkSession, base_dir: str, folds: int = 7, fold_out: int = 2) -> DataFrame:
+    """Probability of every document under a model of all documents outside one fold."""
+    docs, held_out = _table(spark, base_dir, "documents"), fold(F.col("doc_id"), folds) == fold_out
+    model = katz.learn(docs.where(~held_out))
+    return katz.scored(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents the learned quality rules keep, with the counts behind it."""
     out = decision_lists.judged(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
