@@ -14,7 +14,9 @@ over its rank (Zipf's law), and a byte's as one over the size of the vocabulary.
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -32,6 +34,7 @@ CHUNK_CHARS = 400_000
 #: Pieces don't cross a multiple of this many bytes in a run without spaces.
 MAX_RUN_BYTES = 256
 _SPACE = "▁"
+_RUN = re.compile(b" +[^ ]*")
 
 RESULT = "doc_id bigint, sample int, ids array<int>, log_prob double, inclusion double"
 _ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93], np.uint64)
@@ -67,15 +70,15 @@ class Vocabulary:
                     node = children[node][b]
                 ends[node] = i
         self.log_weight -= np.log(np.exp(self.log_weight[[i for i in range(size) if self.bytes_of[i]]]).sum())
-        inner = [k for k, c in enumerate(children) if c]
-        row = np.full(len(children), -1, np.int32)
-        row[inner] = np.arange(len(inner))
-        self.row = row  # a node's row in next; -1 for leaves
-        self.next = np.full((len(inner), 256), -1, np.int32)
-        for k in inner:
+        # Nodes with children come first, so that a node's number is also its row in next.
+        order = sorted(range(len(children)), key=lambda k: not children[k])
+        number = {k: i for i, k in enumerate(order)}
+        self.inner = sum(map(bool, children))
+        self.next = np.full(self.inner * 256, -1, np.int32)
+        for k in order[: self.inner]:
             for b, child in children[k].items():
-                self.next[row[k], b] = child
-        self.ends = np.array(ends, np.int32)
+                self.next[number[k] * 256 + b] = number[child]
+        self.ends = np.array(ends, np.int32)[order]
 
 
 @lru_cache(maxsize=2)
@@ -85,24 +88,17 @@ def vocabulary(content: bytes) -> Vocabulary:
 
 def _runs(text: str) -> list:
     """The text with a space before it, cut where a run of spaces begins, as UTF-8."""
-    data = (" " + text).encode("utf-8", "surrogatepass")
-    out, parts = [], data.split(b" ")[1:]
-    spaces = 1
-    for k, part in enumerate(parts):
-        if not part and k + 1 < len(parts):
-            spaces += 1
-            continue
-        run = b" " * spaces + part
-        out += [run[i : i + MAX_RUN_BYTES] for i in range(0, len(run), MAX_RUN_BYTES)] if len(run) > MAX_RUN_BYTES else [run]
-        spaces = 1
-    return out
+    runs = _RUN.findall((" " + text).encode("utf-8", "surrogatepass"))
+    if max(map(len, runs)) > MAX_RUN_BYTES:
+        runs = [r[i : i + MAX_RUN_BYTES] for r in runs for i in range(0, len(r), MAX_RUN_BYTES)]
+    return runs
 
 
 class Lattice:
     """All segmentations of different runs of text, their bytes end to end.
 
     ``mass[p]`` is the log of the summed weights of all ways from position ``p`` to the end of
-    its run. Edges leaving a position lie together, from ``first[p]`` to ``first[p + 1]``.
+    its run. Edges leaving a position lie together, from ``first[p]`` to ``first[p + 1]``, longest first.
     """
 
     def __init__(self, runs: list, vocab: Vocabulary):
@@ -115,7 +111,7 @@ class Lattice:
         froms, spans, pieces = [], [], []
         spelled = np.ones(len(data), bool)  # characters that are no piece are spelled in bytes
         while len(at):
-            node = vocab.next[vocab.row[node], data[at + length]]
+            node = vocab.next[node * 256 + data[at + length]]
             length += 1
             on = node >= 0
             at, node = at[on], node[on]
@@ -125,10 +121,11 @@ class Lattice:
             spans.append(np.full(int(hit.sum()), length, np.int16))
             pieces.append(end[hit])
             spelled[at[hit & (_CHAR_BYTES[data[at]] == length)]] = False
-            on = (vocab.row[node] >= 0) & (self.left[at] > length)
+            on = (node < vocab.inner) & (self.left[at] > length)
             at, node = at[on], node[on]
         at = np.flatnonzero(spelled)
-        froms, spans, pieces = np.concatenate([at, *froms]), np.concatenate([np.ones(len(at), np.int16), *spans]), np.concatenate([vocab.byte_id[data[at]], *pieces])
+        froms, spans, pieces = (
+            np.concatenate([*x[::-1], last]) for x, last in ((froms, at), (spans, np.ones(len(at), np.int16)), (pieces, vocab.byte_id[data[at]])))
         order = np.argsort(froms, kind="stable")
         self.at, self.span, self.piece = froms[order], spans[order], pieces[order]
         self.first = np.concatenate([[0], np.cumsum(np.bincount(self.at, minlength=len(data)))])
@@ -154,7 +151,6 @@ class Lattice:
             total = top + np.log(np.add.reduceat(np.exp(ways - np.repeat(top, counts)), starts))
             self.mass[at] = total
             self.chance[edges] = np.exp(ways - np.repeat(total, counts))
-        self.below = np.concatenate([[0.0], np.cumsum(self.chance)])  # chances before an edge, over all positions
 
     def walk(self, at: np.ndarray, stop: np.ndarray, keys: np.ndarray) -> tuple:
         """A random way from each position to its stop: edges in order, and whose each is."""
@@ -162,9 +158,13 @@ class Lattice:
         edges, owners = [], []
         who, at, stop = who[at < stop], at[at < stop], stop[at < stop]
         while len(at):
-            a, b = self.first[at], self.first[at + 1]
-            goal = self.below[a] + _uniform(keys[who], stop - at) * (self.below[b] - self.below[a])
-            edge = np.clip(np.searchsorted(self.below, goal, side="right") - 1, a, b - 1)
+            edge, last = self.first[at], self.first[at + 1] - 1
+            goal = _uniform(keys[who], stop - at) - self.chance[edge]
+            on = np.flatnonzero((goal > 0) & (edge < last))
+            while len(on):  # the longest piece is the likeliest by far, so few go on
+                edge[on] += 1
+                goal[on] -= self.chance[edge[on]]
+                on = on[(goal[on] > 0) & (edge[on] < last[on])]
             edges.append(edge)
             owners.append(who)
             at = at + self.span[edge]
@@ -197,11 +197,12 @@ def draw(keys: list, texts: list, vocab: Vocabulary, samples: int) -> list:
     open branch stands for all ways that leave a found path at one position by an edge not yet
     taken there; its value is the largest perturbed log-probability among them.
     """
-    number: dict = {}
-    runs = [[number.setdefault(r, len(number)) for r in _runs(t)] if t else [] for t in texts]
+    runs = [_runs(t) if t else [] for t in texts]
+    number = dict.fromkeys(chain.from_iterable(runs))
     lattice = Lattice(list(number), vocab)
+    number = dict(zip(number, range(len(number))))
     cuts = np.concatenate([[0], np.cumsum([len(r) for r in runs])]).astype(np.int64)
-    run = np.fromiter((x for r in runs for x in r), np.int64, cuts[-1])
+    run = np.fromiter(map(number.__getitem__, chain.from_iterable(runs)), np.int64, cuts[-1])
     doc_of = np.repeat(np.arange(len(texts)), np.diff(cuts))
     doc_key = np.array([xxhash.xxh64_intdigest(str(k)) for k in keys], np.uint64)
     run_key = _mixed(doc_key[doc_of], np.arange(len(run)) - cuts[doc_of])
@@ -213,27 +214,29 @@ def draw(keys: list, texts: list, vocab: Vocabulary, samples: int) -> list:
         nonlocal branches
         turn = len(found_at)
         edges, owner = lattice.walk(at, stop, _mixed(run_key[walkers], turn))
-        place = np.searchsorted(docs, doc_of[walkers[owner]])
-        log_chance = np.log(lattice.chance[edges])
+        place = np.searchsorted(docs, doc_of[walkers])[owner]
+        chance = lattice.chance[edges]
+        log_chance = np.log(chance)
         total = np.concatenate([[0.0], np.cumsum(log_chance)])
         begin = np.searchsorted(place, np.arange(len(docs) + 1))
         so_far = before[place] + total[:-1] - total[begin[place]]
         with np.errstate(divide="ignore"):
-            mass = so_far + np.log(np.maximum(0.0, 1.0 - lattice.chance[edges]))
-        value = _gumbel_below(bound[place], mass, _uniform(_mixed(run_key[walkers[owner]], turn), lattice.left[lattice.at[edges]] + (1 << 32)))
-        value[~np.isfinite(mass)] = -np.inf
+            mass = so_far + np.log(np.maximum(0.0, 1.0 - chance))
+        # The smaller a branch's delay, the larger its perturbed log-mass.
+        delay = np.log(-np.log(_uniform(_mixed(run_key[walkers], turn + samples)[owner], lattice.left[lattice.at[edges]]))) - mass
         paths = {}
         for k, d in enumerate(docs):
             paths[int(d)] = np.concatenate([old[k], edges[begin[k] : begin[k + 1]]])
             found[d].append((paths[int(d)], before[k] + total[begin[k + 1]] - total[begin[k]]))
         found_at.append(paths)
         # Later turns can't need more of a path's branches than there are samples.
-        top = [a + np.argpartition(value[a:b], -samples)[-samples:] if b - a > samples else np.arange(a, b) for a, b in zip(begin, begin[1:])]
+        top = [a + np.argpartition(delay[a:b], samples)[:samples] if b - a > samples else np.arange(a, b) for a, b in zip(begin, begin[1:])]
         top = np.concatenate(top)
         edges, place, owner = edges[top], place[top], owner[top]
+        value = -np.logaddexp(-bound[place], delay[top])
         step = top - begin[place] + np.array([len(p) for p in old], np.int64)[place]
         new = np.rec.fromarrays(
-            [docs[place], value[top], so_far[top], lattice.at[edges], walkers[owner], np.left_shift(1, edges - lattice.first[lattice.at[edges]]),
+            [docs[place], value, so_far[top], lattice.at[edges], walkers[owner], np.left_shift(1, edges - lattice.first[lattice.at[edges]]),
              np.full(len(edges), turn), step],
             names="doc,value,before,at,walker,taken,turn,step")
         branches = new if branches is None else np.concatenate([branches, new])
