@@ -26,10 +26,6 @@ def stable_id(prefix: str, *parts: Column) -> Column:
     return F.concat(F.lit(prefix), F.sha2(length_prefixed(*parts), 256))
 
 
-def key_cols(names) -> list:
-    return [F.col(c) for c in names]
-
-
 def no_null_part(names) -> Column:
     cond = F.lit(True)
     for c in names:

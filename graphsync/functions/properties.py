@@ -9,7 +9,8 @@ members are ignored; order and repeats are kept.
 
 Everything here is a Column expression evaluated on the executors; no Python UDFs.
 ``from_json`` reads ``name`` and ``value`` as VARIANT so that their JSON types stay
-visible: a number name is rejected and a number value keeps its JSON text.
+visible, and a number name is rejected. A variant doesn't keep how a number was written, nor
+an object with repeated members, so where such values occur the text is read again as strings.
 """
 
 from __future__ import annotations
@@ -21,6 +22,11 @@ from graphsync.schema import RESERVED
 
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _VARIANT_LIST = "array<struct<name:variant,value:variant>>"
+_STRING_LIST = "array<struct<name:string,value:string>>"
+_WS = r"[ \t\n\r]*+"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# From the start or the last match, up to a member whose value is a number.
+_NUMBER_MEMBER = rf'\G((?:[^"]++|{_STRING}(?!{_WS}:{_WS}-?[0-9]))*+{_STRING}{_WS}:{_WS})(-?[0-9][0-9.eE+-]*+)'
 # JSON white space: space, tab, line feed, carriage return.
 _JSON_WS = " \t\n\r"
 
@@ -58,11 +64,16 @@ def parse_variant_list(trimmed: Column) -> Column:
     return F.from_json(trimmed, _VARIANT_LIST, _JSON_OPTIONS)
 
 
-def value_text(v: Column) -> Column:
-    """A JSON string's content, another value's JSON text, or null for JSON null or absent."""
+def value_text(v: Column, plain: Column, quoted: Column) -> Column:
+    """A JSON string's content, another value's JSON text, or null for JSON null or absent.
+
+    ``plain`` is the value read as a string, ``quoted`` the same with numbers as written.
+    """
     return (
-        F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
+        F.when(v.isNull(), plain)
+        .when(F.is_variant_null(v), F.lit(None).cast("string"))
         .when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
+        .when(json_type(v) == "number", quoted)
         .otherwise(F.to_json(v))
     )
 
@@ -98,13 +109,20 @@ def properties_are_valid(text: Column, parsed: Column) -> Column:
     )
 
 
-def decoded_properties(parsed: Column) -> Column:
-    """The ``(name, value)`` list of a valid parsed property array."""
-    return F.transform(
-        parsed,
-        lambda e: F.struct(
-            F.variant_get(e["name"], "$", "string").alias("name"),
-            value_text(e["value"]).alias("value"),
+def decoded_properties(text: Column, parsed: Column) -> Column:
+    """The ``(name, value)`` list of a valid property text, given ``parse_variant_list`` of it."""
+    def strings(needed: str, source: Column) -> Column:
+        """Values read as strings, if the text has any that need it; else an empty list."""
+        return F.coalesce(F.when(text.rlike(f":{_WS}{needed}"), F.from_json(source, _STRING_LIST, _JSON_OPTIONS)), F.array().cast(_STRING_LIST))
+
+    plain = strings(r"[{\[]", trim_json(text))
+    quoted = strings("-?[0-9]", F.regexp_replace(trim_json(text), _NUMBER_MEMBER, '$1"$2"'))
+    both = F.zip_with(parsed, plain, lambda e, p: F.struct(e.alias("e"), p["value"].alias("plain")))
+    return F.zip_with(
+        both, quoted,
+        lambda x, q: F.struct(
+            F.variant_get(x["e"]["name"], "$", "string").alias("name"),
+            value_text(x["e"]["value"], x["plain"], q["value"]).alias("value"),
         ),
     )
 

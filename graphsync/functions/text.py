@@ -42,8 +42,3 @@ def normal_form(c: Column) -> Column:
 
 def nfc(s: str) -> str:
     return unicodedata.normalize("NFC", s)
-
-
-def normal_form_py(s):
-    """The same normal form for one Python string."""
-    return None if s is None else unicodedata.normalize("NFC", s).strip().lower()

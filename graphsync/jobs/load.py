@@ -158,19 +158,16 @@ def assign_write_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Node change set cut into batches of at most 1,000 records per task.
 
     Creates go to ``InsertNodes`` and updates to ``UpdateNodes``; skips are not sent. The
-    number k of parallel buckets is ``buckets_for(records)``: 8, or one per million
-    records when there are more, so each task uses at most ceil(n / 1000) + k batches.
-    The change set is written once, then counted and cut.
+    number k of parallel buckets is ``DEFAULT_BUCKETS``, whatever the number of records, so
+    each task uses at most ceil(n / 1000) + k batches.
     """
-    from graphsync.operators.batches import assign_batches, buckets_for
-    from graphsync.sources.sinks import write_and_read
+    from graphsync.operators.batches import assign_batches
 
     _, _, ch = _node_change_set(spark, base_dir)
     sent = ch.where(F.col("action").isin(CREATE, UPDATE)).select(
         *NODE_KEY, F.when(F.col("action") == CREATE, F.lit("InsertNodes")).otherwise(F.lit("UpdateNodes")).alias("task")
     )
-    sent = write_and_read(spark, sent, f"{new_run_dir(spark, 'assign_write_batches')}/records")
-    return assign_batches(sent, NODE_KEY, buckets=buckets_for(sent.count())).select(*NODE_KEY, "task", "batch")
+    return assign_batches(sent, NODE_KEY).select(*NODE_KEY, "task", "batch")
 
 
 def edge_change_log(spark: SparkSession, base_dir: str) -> DataFrame:

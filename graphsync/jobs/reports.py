@@ -67,9 +67,9 @@ def node_properties_long(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.properties_long(tables.graph_nodes(spark, base_dir))
 
 
-def find_nodes_by_property(spark: SparkSession, base_dir: str, name: str = "city", value: str = "Zürnbach") -> DataFrame:
+def find_nodes_by_property(spark: SparkSession, base_dir: str, name: str = "city", value: str = nfc("Zürnbach")) -> DataFrame:
     """Stored nodes holding an entry equal to (name, value), with the number of such entries."""
-    return profile.find_by_property(tables.graph_nodes(spark, base_dir), name, nfc(value))
+    return profile.find_by_property(tables.graph_nodes(spark, base_dir), name, value)
 
 
 def property_profile(spark: SparkSession, base_dir: str) -> DataFrame:

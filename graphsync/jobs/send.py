@@ -30,8 +30,8 @@ def change_records(res: LoadResult) -> dict:
 
 def send_changes_with_retry(spark: SparkSession, base_dir: str, write_batch=None, out_dir: str | None = None) -> DataFrame:
     """Load the delivery, then send its change set in batches of at most 1,000, retry
-    failures once, and return the acknowledgements of every attempt (dead letters are
-    written to their own table).
+    failures once, and return the dead letters: records without a SUCCESS after the
+    retry. The acknowledgements of every attempt are written beside them.
 
     Without ``write_batch`` the records are delivered to a folder store under the run folder.
     """
@@ -39,4 +39,4 @@ def send_changes_with_retry(spark: SparkSession, base_dir: str, write_batch=None
     nodes, edges, gn, ge = _inputs(spark, base_dir)
     loaded = load_graph(spark, nodes, edges, gn, ge, f"{run}/load")
     writer = write_batch or FolderStore(f"{run}/store")
-    return send_with_retry(spark, change_records(loaded), writer, f"{run}/send").acks
+    return send_with_retry(spark, change_records(loaded), writer, f"{run}/send").dead_letters

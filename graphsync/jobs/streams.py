@@ -8,26 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graphsync.schema import EDGE_KEY, NODE_KEY
 from graphsync.sources import tables
-from graphsync.sources.sinks import is_folder, new_run_dir
+from graphsync.sources.sinks import new_run_dir
 from graphsync.streaming import counts, feed, upserts
 from graphsync.streaming.sources import file_stream
 
 
 def _streams(spark: SparkSession, base_dir: str, max_files_per_trigger=None):
-    """Both delivery tables as streams. A table that is a single file yields one split per
-    micro-batch, so its rows are spread over the cluster's slots before parsing; folders
-    of many files are read as they are."""
-    nd = tables.node_deliveries(spark, base_dir)
-    ed = tables.edge_deliveries(spark, base_dir)
-    slots = spark.sparkContext.defaultParallelism
-    out = []
-    for name, batch in (("node_deliveries", nd), ("edge_deliveries", ed)):
-        path = tables.table_path(base_dir, name)
-        s = file_stream(spark, path, batch.schema, max_files_per_trigger).select(*batch.columns)
-        if path.endswith(".parquet") and not is_folder(spark, path):
-            s = s.repartition(slots)
-        out.append(s)
-    return out[0], out[1]
+    """Both delivery tables as streams."""
+    def stream(name: str, batch: DataFrame) -> DataFrame:
+        return file_stream(spark, tables.table_path(base_dir, name), batch.schema, max_files_per_trigger).select(*batch.columns)
+
+    return (stream("node_deliveries", tables.node_deliveries(spark, base_dir)),
+            stream("edge_deliveries", tables.edge_deliveries(spark, base_dir)))
 
 
 def stream_node_upserts(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:

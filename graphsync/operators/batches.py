@@ -14,16 +14,12 @@ from pyspark.sql import functions as F
 
 from graphsync.schema import BATCH_SIZE
 
-DEFAULT_BUCKETS = 8
+#: Parallel buckets of every change set, whatever its size.
+DEFAULT_BUCKETS = 64
 # Write tasks in sending order; their position is the task code in batch labels.
 TASKS = ("UpdateNodes", "InsertNodes", "UpdateEdges", "InsertEdges")
 
 
-def buckets_for(rows: int, target_rows_per_bucket: int = 1_000_000, minimum: int = DEFAULT_BUCKETS) -> int:
-    """A bucket count that keeps each bucket's window partition to about a million rows."""
-    return max(minimum, -(-rows // target_rows_per_bucket))
-
-
 def assign_batches(df: DataFrame, key, task_col: str = "task", batch_size: int = BATCH_SIZE,
                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Add ``bucket`` and ``batch`` (BIGINT) to records, batches of at most ``batch_size``

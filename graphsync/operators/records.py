@@ -16,7 +16,6 @@ from graphsync.functions import properties as P
 from graphsync.functions.keys import any_null_part
 from graphsync.schema import kind_of
 
-REASONS = ("null_key", "null_properties", "bad_properties", "bad_timestamp")
 
 
 def validate(raw: DataFrame, kind, keep_parsed: bool = False) -> DataFrame:
@@ -47,7 +46,7 @@ def validate(raw: DataFrame, kind, keep_parsed: bool = False) -> DataFrame:
     checked = parsed.withColumn("reason", reason)
     return checked.select(
         *k.key,
-        F.when(F.col("reason").isNull(), P.decoded_properties(pv)).alias("properties"),
+        F.when(F.col("reason").isNull(), P.decoded_properties(text, pv)).alias("properties"),
         "properties_text",
         "timestamp",
         "reason",

@@ -5,7 +5,9 @@ Records are cut into batches of at most ``batch_size`` per task
 bounded by construction, and the user's ``write_batch(task, attempt, records)`` is
 called once per batch on the executors. It returns one status per record (a pandas
 DataFrame with ``status``, ``statusMessage`` and ``entityId``, aligned with
-``records``); if it raises, every record of that batch fails with the error's name.
+``records``); if it raises or returns another number of statuses, every record of that
+batch fails with the error's name. ``records`` come in key order, and their column
+``batch`` holds the batch's label.
 
 Spark may run a task again after a failure, so ``write_batch`` must be idempotent per
 (task, attempt, batch). The acknowledgements of each attempt are written out before
@@ -21,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphsync.operators.batches import assign_batches, buckets_for
+from graphsync.operators.batches import DEFAULT_BUCKETS, assign_batches
 from graphsync.schema import BATCH_SIZE, EDGE_KEY, NODE_KEY
 from graphsync.sources.sinks import write_and_read
 
@@ -41,10 +43,11 @@ def _call_writer(write_batch, task: str, attempt: int, key):
     def run(pdf):
         import pandas as pd
 
-        records = pdf.drop(columns=["batch"]).reset_index(drop=True)
+        records = pdf.sort_values(list(key)).reset_index(drop=True)
         try:
-            res = write_batch(task, attempt, records)
-            res = pd.DataFrame(res).reset_index(drop=True)
+            res = pd.DataFrame(write_batch(task, attempt, records)).reset_index(drop=True)
+            if len(res) != len(records):
+                raise ValueError(f"{len(res)} statuses for {len(records)} records")
             status = res["status"].astype(object)
             message = res["statusMessage"].astype(object) if "statusMessage" in res else None
             entity = res["entityId"].astype(object) if "entityId" in res else None
@@ -53,7 +56,7 @@ def _call_writer(write_batch, task: str, attempt: int, key):
             message = pd.Series([f"error:{type(exc).__name__}"] * len(records), dtype=object)
             entity = None
         out = records[list(key) + ["timestamp"]].copy()
-        out["batch"] = pdf["batch"].to_numpy()
+        out["batch"] = records["batch"]
         out["status"] = status.to_numpy()
         out["statusMessage"] = message.to_numpy() if message is not None else None
         out["entityId"] = entity.to_numpy() if entity is not None else None
@@ -63,14 +66,9 @@ def _call_writer(write_batch, task: str, attempt: int, key):
 
 
 def send_attempt(records: DataFrame, task: str, attempt: int, write_batch, batch_size: int = BATCH_SIZE,
-                 buckets: int | None = None) -> DataFrame:
-    """One attempt for one task: batches, writer calls, one acknowledgement per record.
-
-    Without ``buckets`` the bucket count follows the record count (see ``buckets_for``).
-    """
+                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """One attempt for one task: batches, writer calls, one acknowledgement per record."""
     key = _key_of(task)
-    if buckets is None:
-        buckets = buckets_for(records.count())
     batched = assign_batches(records.withColumn("task", F.lit(task)), key, batch_size=batch_size,
                              buckets=buckets).drop("task", "bucket")
     key_ddl = ", ".join(f"{c} string" for c in key)
@@ -92,7 +90,7 @@ class SendResult:
 
 
 def send_with_retry(spark: SparkSession, changes: dict, write_batch, out_dir: str,
-                    batch_size: int = BATCH_SIZE, buckets: int | None = None) -> SendResult:
+                    batch_size: int = BATCH_SIZE, buckets: int = DEFAULT_BUCKETS) -> SendResult:
     """Send ``changes`` (task name -> records with key, properties, timestamp) in task order,
     retrying failed records once. Returns all acknowledgements and the dead letters.
 
@@ -130,8 +128,8 @@ def send_with_retry(spark: SparkSession, changes: dict, write_batch, out_dir: st
 
 class FolderStore:
     """An outside store that is a folder (any URI ``pyarrow.fs`` understands): each batch
-    lands as one Parquet file named by task, attempt and first key, so a rerun of a Spark
-    task rewrites the same file. Every record is acknowledged with SUCCESS and an entity
+    lands as one Parquet file named by task, attempt and batch, so a rerun of a Spark task
+    rewrites the same file. Every record is acknowledged with SUCCESS and an entity
     id derived from its key."""
 
     def __init__(self, root: str):
@@ -150,8 +148,7 @@ class FolderStore:
         if root.startswith("file:") and not root.startswith("file://"):
             root = "file://" + root[len("file:"):]
         filesystem, base = fs.FileSystem.from_uri(root if "://" in root else "file://" + root)
-        first = "\x1f".join(str(v) for v in records.iloc[0][key]) if len(records) else ""
-        name = hashlib.sha256(first.encode("utf-8")).hexdigest()[:32]
+        name = int(records["batch"].iloc[0])
         folder = f"{base}/task={task}/attempt={attempt}"
         filesystem.create_dir(folder, recursive=True)
         prop = pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())]))

@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 PROPS = T.ArrayType(
     T.StructType([T.StructField("name", T.StringType()), T.StructField("value", T.StringType())])
 )
-PROPS_DDL = "array<struct<name:string,value:string>>"
 
 # Store bookkeeping property names; they never count as a change.
 RESERVED = ("source", "nodeId", "edgeId", "nodeFromId", "nodeToId", "edgeLabel", "last_updated_timestamp")
@@ -47,9 +46,6 @@ STORED_EDGE_SCHEMA = T.StructType(
     ]
 )
 
-NODE_TASKS = ("InsertNodes", "UpdateNodes")
-EDGE_TASKS = ("InsertEdges", "UpdateEdges")
-
 # Upper bound of records per write request.
 BATCH_SIZE = 1000
 

@@ -37,7 +37,7 @@ def _apply(key, pdfs, state):
     import pandas as pd
 
     best = None
-    stored_canon = None
+    stored, stored_canon = False, None
     for pdf in pdfs:
         if len(pdf) == 0:
             continue
@@ -46,6 +46,7 @@ def _apply(key, pdfs, state):
         cand = (int(top["timestamp"]), str(top["properties_text"]), str(top["canon"]))
         if best is None or cand[:2] > best[:2]:
             best = cand
+        stored = stored or bool(pdf["stored"].notna().any())
         sc = pdf["stored_canon"].dropna()
         if len(sc):
             stored_canon = str(sc.iloc[0])
@@ -57,7 +58,7 @@ def _apply(key, pdfs, state):
         if best[:2] <= prev[:2]:
             return
         action = None if best[2] == prev[2] else "update"
-    elif stored_canon is not None:
+    elif stored:
         action = None if best[2] == stored_canon else "update"
     else:
         action = "create"
@@ -80,7 +81,7 @@ def run_change_feed(spark: SparkSession, node_stream: DataFrame, stored_nodes: D
                       max_files_per_trigger)
     rows = log.select(*NODE_KEY, "timestamp", "properties_text",
                       F.to_json(canonical(F.col("properties"))).alias("canon"))
-    stored = stored_nodes.select(*NODE_KEY, F.to_json(canonical(F.col("properties"))).alias("stored_canon"))
+    stored = stored_nodes.select(*NODE_KEY, F.lit(True).alias("stored"), F.to_json(canonical(F.col("properties"))).alias("stored_canon"))
     joined = rows.join(stored, list(NODE_KEY), "left")
     feed = joined.groupBy(*NODE_KEY).applyInPandasWithState(
         _apply, FEED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout

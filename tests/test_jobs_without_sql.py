@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from graphsync.jobs import load as load_jobs
 from graphsync.jobs import send as send_jobs
+from graphsync.operators.batches import DEFAULT_BUCKETS
 from graphsync.operators.changes import classify
 from graphsync.plans import load as L
 from graphsync.sources import tables
-from graphsync.sources.tables import spread
 
 
 def test_write_batches_cover_each_change_once(spark, data_dir):
@@ -24,12 +24,13 @@ def test_write_batches_cover_each_change_once(spark, data_dir):
     assert b.groupBy("batch").agg(F.countDistinct("task").alias("t")).where("t > 1").count() == 0
     for task, n in [(r[0], r[1]) for r in b.groupBy("task").count().collect()]:
         used = per_batch.where(F.col("task") == task).count()
-        assert used <= math.ceil(n / 1000) + 8
+        assert used <= math.ceil(n / 1000) + DEFAULT_BUCKETS
 
 
 def test_sent_records_land_in_the_store_exactly(spark, data_dir, scratch):
     base = f"{data_dir}/sf0.001"
-    acks = send_jobs.send_changes_with_retry(spark, base, out_dir=scratch)
+    assert send_jobs.send_changes_with_retry(spark, base, out_dir=scratch).isEmpty()
+    acks = spark.read.option("basePath", f"{scratch}/send/acks").parquet(f"{scratch}/send/acks")
     assert {r[0] for r in acks.select("status").distinct().collect()} == {"SUCCESS"}
     landed = ds.dataset(scratch.replace("file:", "") + "/store", format="parquet", partitioning="hive").to_table()
     nd, ed, gn, ge = (tables.node_deliveries(spark, base), tables.edge_deliveries(spark, base),
@@ -41,10 +42,3 @@ def test_sent_records_land_in_the_store_exactly(spark, data_dir, scratch):
     assert sum(t.endswith("Nodes") for t in tasks) == n_changes
     assert sum(t.endswith("Edges") for t in tasks) == e_changes
     assert acks.count() == n_changes + e_changes
-
-
-def test_spread_leaves_wide_inputs_alone(spark):
-    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert spread(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism

@@ -65,3 +65,11 @@ def test_strip_is_idempotent_and_keeps_order(spark):
     twice = once.select(P.strip_reserved(F.col("p")).alias("p"))
     assert [tuple(e) for e in once.first()["p"]] == [("z", "1"), ("a", None)]
     assert once.collect() == twice.collect()
+
+
+def test_values_keep_their_exact_text(spark):
+    texts = ['1.50', '1e3', '-0', '100.0', '1' * 41, 'true', 'null', '"1.50"', '{"a":1,"a":2}', '"x\\":5,\\"y\\": 6"']
+    rows = [(i, f'[{{"name":"n: 7","value": {t}}}]') for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "i int, text string").withColumn("p", P.parse_variant_list(F.col("text")))
+    got = [r["v"] for r in df.orderBy("i").select(P.decoded_properties(F.col("text"), F.col("p"))[0]["value"].alias("v")).collect()]
+    assert got == ['1.50', '1e3', '-0', '100.0', '1' * 41, 'true', None, '1.50', '{"a":1,"a":2}', 'x":5,"y": 6']

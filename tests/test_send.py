@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from graphsync.operators.batches import assign_batches
-from graphsync.plans.send import send_with_retry
+from graphsync.plans.send import FolderStore, send_with_retry
 from graphsync.operators.writes import retry_set
 
 DDL = "nodeLabel string, nodeName string, properties array<struct<name:string,value:string>>, timestamp bigint"
@@ -58,6 +58,26 @@ def test_writer_error_fails_its_batch(spark, scratch):
     assert {r["statusMessage"] for r in res.acks.collect()} == {"error:RuntimeError"}
 
 
+def test_short_reply_fails_its_batch(spark, scratch):
+    def short(task, attempt, records):
+        return {"status": ["SUCCESS"] * (len(records) - 1)}
+
+    res = send_with_retry(spark, {"InsertNodes": _records(spark, 5)}, short, scratch, buckets=1)
+    assert res.dead_letters.count() == 5
+    assert {r["statusMessage"] for r in res.acks.collect()} == {"error:ValueError"}
+
+
+def test_folder_store_rewrites_the_file_of_a_batch_sent_twice(spark, scratch):
+    import pandas as pd
+    import pyarrow.dataset as ds
+
+    store = FolderStore(f"{scratch}/store")
+    rows = pd.DataFrame({"nodeLabel": "p", "nodeName": ["a", "b"], "properties": [None, None], "timestamp": 1, "batch": 7})
+    store("InsertNodes", 1, rows)
+    store("InsertNodes", 1, rows[::-1].reset_index(drop=True))
+    assert ds.dataset(f"{scratch}/store".replace("file:", ""), format="parquet").count_rows() == 2
+
+
 def test_retry_set_keys_on_timestamp(spark):
     cols = ("request_id bigint, delivery_id bigint, task string, attempt int, nodeLabel string, nodeName string, "
             "nodeLabelFrom string, nodeNameFrom string, nodeLabelTo string, nodeNameTo string, edgeLabelTo string, "

@@ -2,6 +2,7 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from graphsync.functions.properties import canonical
@@ -77,8 +78,9 @@ def test_stream_counts_match_batch_counts(spark, data_dir, scratch):
     assert (total[0], total[1]) == (nd.count(), ed.count())
 
 
-def test_change_feed_emits_creates_and_updates_once(spark, data_dir, scratch):
-    base = f"{data_dir}/sf0.001"
+@pytest.mark.parametrize("tables_of", ["sf0.001", "odd"])
+def test_change_feed_emits_creates_and_updates_once(spark, data_dir, scratch, tables_of):
+    base = f"{data_dir}/{tables_of}"
     nd, gn = tables.node_deliveries(spark, base), tables.graph_nodes(spark, base)
     landing = f"{scratch}/landing"
     _land(nd, f"{landing}/n", 1)
