@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphsync.llm.text import SPACES, fold, let, where_computed, whole, words
+from graphsync.llm.text import SPACES, fold, let, packed, where_computed, whole, words
 from graphsync.sources.sinks import new_run_dir, write_and_read
 
 #: Words in a window when looking for repetition within a text.
@@ -195,4 +195,4 @@ def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def kept(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, columns as given."""
-    return where_computed(judged(docs, labels), F.col("kept")).select(*docs.columns)
+    return where_computed(judged(packed(docs, "doc_id", "text"), labels), F.col("kept")).select("_row.*")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from graphsync.llm.text import n_words, whole
+from graphsync.llm.text import n_words, packed, whole
 from graphsync.sources.sinks import new_run_dir, write_and_read
 
 #: Weights of the sources in their order, repeating.
@@ -97,5 +97,5 @@ def mixed(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS, seed
 
 def taken(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 0) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as it is taken."""
-    return mixed(docs, weights, max_repeats, seed).withColumn(
-        "_copy", F.explode(F.array_repeat(F.lit(True), F.col("copies")))).select(*docs.columns)
+    return mixed(packed(docs, "doc_id", "text", "source"), weights, max_repeats, seed).withColumn(
+        "_copy", F.explode(F.array_repeat(F.lit(True), F.col("copies")))).select("_row.*")

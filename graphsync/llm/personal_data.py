@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphsync.llm.text import apart_from, by_kind, by_place, let, matches, sha256_of, span_names, whole
+from graphsync.llm.text import apart_from, by_kind, by_place, let, matches, packed, sha256_of, span_names, whole
 
 KINDS = ("email", "ip", "card", "phone")
 EMAIL, IP, CARD, PHONE = range(4)
@@ -173,7 +173,7 @@ def redacted(docs: DataFrame) -> DataFrame:
     Texts without personal data, null and empty texts stay as they are. Spans that overlap
     are replaced as one.
     """
-    found = with_candidates(docs)
+    found = with_candidates(packed(docs, "text"))
     found = with_spans(found, learn(found)).drop("base", "more").withColumn("spans", by_place(F.col("spans")))
 
     def joined(spans: Column) -> Column:
@@ -193,7 +193,6 @@ def redacted(docs: DataFrame) -> DataFrame:
         return F.concat(F.array_join(parts, ""), F.substring(F.col("text"), F.element_at(spans, -1)["end"] + 1, F.length("text")))
 
     text = F.when(F.size("spans") > 0, let(joined(F.col("spans")), rewritten)).otherwise(F.col("text"))
-    out = found.withColumn("_text", text)
-    changed = F.size("spans") > 0
-    columns = {"text": F.col("_text")} | ({"n_chars": F.when(changed, F.length("_text").cast("bigint")).otherwise(F.col("n_chars"))} if "n_chars" in docs.columns else {})
-    return out.withColumns(columns).select(*docs.columns)
+    old, changed = F.col("_row"), F.size("spans") > 0
+    new = {"text": F.col("_text"), "n_chars": F.when(changed, F.length("_text").cast("bigint")).otherwise(old["n_chars"]) if "n_chars" in docs.columns else None}
+    return found.withColumn("_text", text).select(*[new.get(c, old[c]).alias(c) for c in docs.columns])

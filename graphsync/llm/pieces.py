@@ -198,6 +198,9 @@ def draw(keys: list, texts: list, vocab: Vocabulary, samples: int) -> list:
     taken there; its value is the largest perturbed log-probability among them.
     """
     runs = [_runs(t) if t else [] for t in texts]
+    none = np.zeros(0, np.int64)
+    if not any(runs):
+        return [[(none, 0.0, 1.0)] for _ in texts]
     number = dict.fromkeys(chain.from_iterable(runs))
     lattice = Lattice(list(number), vocab)
     number = dict(zip(number, range(len(number))))
@@ -244,7 +247,6 @@ def draw(keys: list, texts: list, vocab: Vocabulary, samples: int) -> list:
     found_at: list = []
     everyone = np.flatnonzero(np.diff(cuts))
     first = -np.log(-np.log(_uniform(doc_key[everyone], 0)))
-    none = np.zeros(0, np.int64)
     follow(np.arange(len(run)), lattice.start[run], lattice.start[run + 1], everyone, np.zeros(len(everyone)), first, [none] * len(everyone))
     least = np.full(len(texts), -np.inf)  # the best value that wasn't drawn
     for turn in range(1, samples + 1):

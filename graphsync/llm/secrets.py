@@ -51,7 +51,8 @@ def samples(found: DataFrame, docs: DataFrame) -> DataFrame:
     share = min(1.0, MAX_SAMPLE_DOCS / max(1, found.count()))
     few = docs.select("text").where(F.xxhash64("text") <= F.lit(int((share - 0.5) * (2**64 - 2048))))
     word = few.select(F.explode(words(F.col("text"))).alias("value"), F.lit(False).alias("random"))
-    return secret.unionByName(word.where(~F.col("value").rlike(_HEX)))
+    # Long words with digits are what is to be judged, so they don't count as ordinary beforehand.
+    return secret.unionByName(word.where(~F.col("value").rlike(f"{_HEX}|^(?=.*[0-9]).{{20}}")))
 
 
 def _codes(value: Column) -> Column:

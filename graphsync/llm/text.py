@@ -19,6 +19,14 @@ def whole(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def packed(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of ``docs``, and all columns as the struct ``_row``.
+
+    What an operator computes can then have any name, and ``select("_row.*")`` gives the rows back.
+    """
+    return docs.select(*columns, F.struct(*docs.columns).alias("_row"))
+
+
 def where_computed(df: DataFrame, condition: Column) -> DataFrame:
     """``df.where(condition)`` for a condition on costly columns.
 
