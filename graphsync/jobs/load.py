@@ -70,6 +70,14 @@ def delivery_accounting(spark: SparkSession, base_dir: str) -> DataFrame:
     return nodes.unionByName(edges)
 
 
+def quarantine_by_drop(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per drop, entity and reason, how many delivered rows a full load put in quarantine."""
+    res = run_load(spark, base_dir, "quarantine_by_drop")
+    nodes = res.node_rows.select("delivery_id", F.lit("node").alias("entity"), F.col("fate").alias("reason"))
+    edges = res.edge_rows.select("delivery_id", F.lit("edge").alias("entity"), F.coalesce("endpoint_reason", "fate").alias("reason"))
+    return nodes.unionByName(edges).where(F.col("reason") != L.VALID).groupBy("delivery_id", "entity", "reason").agg(F.count(F.lit(1)).alias("n"))
+
+
 # Lazy plans over the same rules, without writes.
 
 def _node_change_set(spark: SparkSession, base_dir: str):
