@@ -29,6 +29,8 @@ from graphsync.sources.sinks import write_and_read
 #: An archive is closed once it has this many bytes.
 ARCHIVE_BYTES = 1 << 30
 SPLIT_BYTES = 16 << 20
+#: Tasks that read archives, at most; with more splits, each reads several.
+MAX_TASKS = 100_000
 #: Records made into one data frame at a time.
 BATCH = 200
 _BLOCK, _CHUNK = 1 << 20, 1 << 16
@@ -192,7 +194,9 @@ def read(archives: DataFrame, with_payload: bool = True, split_bytes: int = SPLI
 
     splits = archives.where("length > 0").select("path", "length", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, F.lit(split_bytes).cast("bigint"))).alias("start"))
     splits = splits.select("path", "start", F.least(F.col("start") + split_bytes, F.col("length")).alias("end"))
-    return splits.repartition("path", "start").mapInPandas(scan, RECORDS)
+    # Splits are tiny rows that stand for much work. Spark would read them all in one task, but it
+    # keeps to a number of partitions that is asked for.
+    return splits.repartition(max(1, min(splits.count(), MAX_TASKS))).mapInPandas(scan, RECORDS)
 
 
 def _frame(rows: list) -> pd.DataFrame:
