@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphsync.functions.keys import no_null_part
 from graphsync.operators import changes, mutate
+from graphsync.plans import requests as plan
 from graphsync.schema import EDGE, EDGE_KEY, NODE, NODE_KEY, RAW_EDGE_KEY, RAW_NODE_KEY
 from graphsync.sources import tables
 from graphsync.sources.sinks import new_run_dir, read_back, write_and_read, write_table
@@ -75,3 +77,53 @@ def clear_graph(spark: SparkSession, base_dir: str) -> DataFrame:
     write_table(mutate.cleared(tables.graph_nodes(spark, base_dir)), f"{run}/nodes")
     write_table(mutate.cleared(tables.graph_edges(spark, base_dir)), f"{run}/edges")
     return read_back(spark, f"{run}/nodes", tables.graph_nodes(spark, base_dir).schema)
+
+
+def apply_write_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply all logged create, update and delete requests in order, one acknowledgement each.
+
+    Writes the new node table, then the new edge table, and the counts by task as ``summary``.
+    """
+    nodes, edges = tables.graph_nodes(spark, base_dir), tables.graph_edges(spark, base_dir)
+    asked = plan.logged_requests(tables.write_outbox(spark, base_dir), tables.delete_requests(spark, base_dir))
+    run = new_run_dir(spark, "apply_write_requests")
+    states = write_and_read(spark, plan.node_states(asked, nodes), f"{run}/node_states")
+    node_acks = write_and_read(spark, plan.acknowledged(asked, states, NODE), f"{run}/node_acks")
+    edge_acks = write_and_read(spark, plan.acknowledged(asked, plan.edge_states(asked, edges, states), EDGE), f"{run}/edge_acks")
+    write_table(plan.nodes_after(nodes, node_acks), f"{run}/nodes")
+    write_table(plan.edges_after(edges, edge_acks, node_acks), f"{run}/edges")
+    columns = ["task", "request_id", "status", "statusMessage", "nodeId", "edgeId"]
+    acks = node_acks.unionByName(edge_acks, allowMissingColumns=True).select(*columns)
+    write_table(plan.summary(acks), f"{run}/summary")
+    return acks
+
+
+_ENDS = (EDGE_KEY[:2], EDGE_KEY[2:4])
+_RAW_ENDS = (RAW_EDGE_KEY[:2], RAW_EDGE_KEY[2:4])
+#: Tables that name nodes, and the pairs of columns they do it in.
+NAMING = {
+    "graph_nodes": (NODE_KEY,),
+    "graph_edges": _ENDS,
+    "node_deliveries": (RAW_NODE_KEY,),
+    "edge_deliveries": _RAW_ENDS,
+    "write_outbox": (NODE_KEY, *_ENDS),
+    "write_acks": (NODE_KEY, *_ENDS),
+}
+
+
+def erase_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Erase nodes asked to be deleted from every table, so that no load or retry brings them back.
+
+    Writes all six tables without the rows that name such a node, and returns for each
+    requested key how many rows of each table that were.
+    """
+    asked = tables.delete_requests(spark, base_dir).where((F.col("entity") == "node") & no_null_part(NODE_KEY))
+    run = new_run_dir(spark, "erase_nodes")
+    keys = write_and_read(spark, asked.select(*NODE_KEY).distinct(), f"{run}/keys")
+    counts = keys
+    for name, row_keys in NAMING.items():
+        table = spark.read.parquet(tables.table_path(base_dir, name))
+        write_table(mutate.without_named(table, row_keys, keys), f"{run}/{name}")
+        found = mutate.naming_counts(table, row_keys, keys).withColumnRenamed("n", name)
+        counts = counts.join(found, list(NODE_KEY), "left")
+    return counts.fillna(0, list(NAMING))

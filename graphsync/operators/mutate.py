@@ -57,3 +57,23 @@ def delete_edges(edges: DataFrame, keys: DataFrame):
 def cleared(table: DataFrame) -> DataFrame:
     """An empty table with the same columns and types."""
     return table.limit(0)
+
+
+def _named(row_keys) -> F.Column:
+    """The distinct node keys that a row names, given pairs of label and name columns."""
+    return F.array_distinct(F.array(*[F.struct(F.col(a).alias(NODE_KEY[0]), F.col(b).alias(NODE_KEY[1])) for a, b in row_keys]))
+
+
+def naming_counts(table: DataFrame, row_keys, keys: DataFrame) -> DataFrame:
+    """For each of ``keys`` that ``table`` names, the number ``n`` of rows that do."""
+    named = table.select(F.explode(_named(row_keys)).alias("key")).select("key.*").where(no_null_part(NODE_KEY))
+    return named.groupBy(*NODE_KEY).agg(F.count(F.lit(1)).alias("n")).join(keys, list(NODE_KEY), "left_semi")
+
+
+def without_named(table: DataFrame, row_keys, keys: DataFrame) -> DataFrame:
+    """The rows of ``table`` that name none of ``keys``, whatever else is null or invalid in them."""
+    out = table
+    for pair in row_keys:
+        gone = keys.select(*[F.col(k).alias(f"_{k}") for k in NODE_KEY])
+        out = out.join(gone, (F.col(pair[0]) == F.col("_nodeLabel")) & (F.col(pair[1]) == F.col("_nodeName")), "left_anti")
+    return out
