@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from graphsync.jobs.load import _inputs
 from graphsync.plans.load import LoadResult, load_graph
-from graphsync.plans.send import FolderStore, send_with_retry
+from graphsync.plans.send import FolderStore, resume_sends, send_with_retry
 from graphsync.schema import EDGE_KEY, NODE_KEY
+from graphsync.sources import tables
 from graphsync.sources.sinks import new_run_dir
 
 
@@ -40,3 +41,16 @@ def send_changes_with_retry(spark: SparkSession, base_dir: str, write_batch=None
     loaded = load_graph(spark, nodes, edges, gn, ge, f"{run}/load")
     writer = write_batch or FolderStore(f"{run}/store")
     return send_with_retry(spark, change_records(loaded), writer, f"{run}/send").dead_letters
+
+
+def resume_interrupted_send(spark: SparkSession, base_dir: str, write_batch=None, out_dir: str | None = None) -> DataFrame:
+    """Send every record in the write log that is still due once more, and tell its fate:
+    ``delivered``, or ``dead`` if it failed again.
+
+    Without ``write_batch`` the records are delivered to a folder store under the run folder.
+    """
+    run = out_dir or new_run_dir(spark, "resume_interrupted_send")
+    acks = resume_sends(spark, tables.write_outbox(spark, base_dir), tables.write_acks(spark, base_dir),
+                        write_batch or FolderStore(f"{run}/store"), run)
+    state = F.when(F.col("status") == "SUCCESS", "delivered").otherwise("dead")
+    return acks.select("delivery_id", "task", *NODE_KEY, *EDGE_KEY, "timestamp", state.alias("state"))

@@ -71,14 +71,15 @@ def retry_set(outbox: DataFrame, acks: DataFrame) -> DataFrame:
     return m.select("request_id", "delivery_id", "task", "attempt", _reason().alias("reason"))
 
 
-def dead_letters(outbox: DataFrame, acks: DataFrame) -> DataFrame:
+def dead_letters(outbox: DataFrame, acks: DataFrame, with_properties: bool = False) -> DataFrame:
     """Sent records (drop, task, key, timestamp) never acknowledged with SUCCESS in any
     attempt: highest attempt, ``dead`` after two attempts else ``pending``, and the reason
-    at the highest attempt."""
+    at the highest attempt. ``with_properties`` adds what was sent."""
     m = outbox_matched(outbox, acks)
     per_record = m.groupBy(*RECORD).agg(
         F.max(F.col("ok_acks") > 0).alias("delivered"),
         F.max(F.struct(F.col("attempt"), F.col("failed_acks") > 0)).alias("last"),
+        *([F.max("properties").alias("properties")] if with_properties else []),
     )
     dead = per_record.where(~F.col("delivered"))
     node = is_node_task(F.col("task"))
@@ -92,6 +93,7 @@ def dead_letters(outbox: DataFrame, acks: DataFrame) -> DataFrame:
         "timestamp", attempts.cast("int").alias("attempts"),
         F.when(attempts >= 2, F.lit("dead")).otherwise(F.lit("pending")).alias("state"),
         F.when(F.col("last.col2"), F.lit("failed")).otherwise(F.lit("unacknowledged")).alias("last_reason"),
+        *(["properties"] if with_properties else []),
     )
 
 

@@ -19,13 +19,16 @@ are dead letters.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphsync.functions.keys import no_null_part
 from graphsync.operators.batches import DEFAULT_BUCKETS, assign_batches
+from graphsync.operators.writes import dead_letters, is_node_task
 from graphsync.schema import BATCH_SIZE, EDGE_KEY, NODE_KEY
-from graphsync.sources.sinks import write_and_read
+from graphsync.sources.sinks import write_step
 
 TASK_ORDER = ("UpdateNodes", "InsertNodes", "UpdateEdges", "InsertEdges")
 MAX_ATTEMPTS = 2
@@ -66,12 +69,16 @@ def _call_writer(write_batch, task: str, attempt: int, key):
 
 
 def send_attempt(records: DataFrame, task: str, attempt: int, write_batch, batch_size: int = BATCH_SIZE,
-                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """One attempt for one task: batches, writer calls, one acknowledgement per record."""
-    key = _key_of(task)
-    batched = assign_batches(records.withColumn("task", F.lit(task)), key, batch_size=batch_size,
-                             buckets=buckets).drop("task", "bucket")
-    key_ddl = ", ".join(f"{c} string" for c in key)
+                 buckets: int = DEFAULT_BUCKETS, more_key=()) -> DataFrame:
+    """One attempt for one task: batches, writer calls, one acknowledgement per record.
+
+    ``more_key`` names columns that, besides key and timestamp, tell records apart. Records
+    with a column ``batch`` are sent in those batches.
+    """
+    key = (*_key_of(task), *more_key)
+    batched = records if "batch" in records.columns else assign_batches(
+        records.withColumn("task", F.lit(task)), key, batch_size=batch_size, buckets=buckets).drop("task", "bucket")
+    key_ddl = ", ".join(f"{c} {records.schema[c].dataType.simpleString()}" for c in key)
     schema = f"{key_ddl}, timestamp bigint, batch bigint, {ACK_FIELDS}"
     acks = batched.groupBy("batch").applyInPandas(_call_writer(write_batch, task, attempt, key), schema)
     return acks.select(F.lit(task).alias("task"), F.lit(attempt).alias("attempt"), "*")
@@ -96,23 +103,23 @@ def send_with_retry(spark: SparkSession, changes: dict, write_batch, out_dir: st
 
     The records of each task are written once before sending, so the attempts read a
     fixed input instead of recomputing the change set; a second attempt runs only when
-    some record lacks a SUCCESS.
+    some record lacks a SUCCESS. After a stop, another call with the same ``out_dir``
+    goes on from what was written and sends no attempt again that was acknowledged.
     """
+    def step(df: DataFrame, path: str) -> DataFrame:
+        return write_step(spark, lambda: df, f"{out_dir}/{path}")[1]
+
     acks_all = []
     dead = []
     for task in TASK_ORDER:
         if task not in changes:
             continue
         key = _key_of(task)
-        pending = write_and_read(spark, changes[task], f"{out_dir}/records/task={task}")
+        pending = step(changes[task], f"records/task={task}")
         for attempt in range(1, MAX_ATTEMPTS + 1):
-            acks = write_and_read(
-                spark, send_attempt(pending, task, attempt, write_batch, batch_size, buckets),
-                f"{out_dir}/acks/task={task}/attempt={attempt}",
-            )
+            acks = step(send_attempt(pending, task, attempt, write_batch, batch_size, buckets), f"acks/task={task}/attempt={attempt}")
             acks_all.append(acks)
-            pending = write_and_read(spark, retry_candidates(pending, acks, key),
-                                     f"{out_dir}/unacked/task={task}/attempt={attempt}")
+            pending = step(retry_candidates(pending, acks, key), f"unacked/task={task}/attempt={attempt}")
             if pending.isEmpty():
                 break
         dead.append(pending.select(F.lit(task).alias("task"), *[F.col(c) for c in pending.columns]))
@@ -122,8 +129,41 @@ def send_with_retry(spark: SparkSession, changes: dict, write_batch, out_dir: st
     letters = dead[0]
     for d in dead[1:]:
         letters = letters.unionByName(d, allowMissingColumns=True)
-    letters = write_and_read(spark, letters, f"{out_dir}/dead_letters")
-    return SendResult(all_acks, letters)
+    return SendResult(all_acks, step(letters, "dead_letters"))
+
+
+def resume_sends(spark: SparkSession, outbox: DataFrame, acks: DataFrame, write_batch, out_dir: str) -> DataFrame:
+    """Send every logged record still due once more, and return the acknowledgements.
+
+    A record is due if it was sent once and never acknowledged with SUCCESS; those with a
+    null key part can't be sent. What is sent and what comes back is also written in the
+    log's own form, to ``write_outbox`` and ``write_acks`` in ``out_dir``, and what failed
+    again to ``dead_letters``. After a stop, another call with the same ``out_dir`` goes on
+    with the first task whose acknowledgements aren't written yet.
+    """
+    def step(df: DataFrame, path: str) -> DataFrame:
+        return write_step(spark, lambda: df, f"{out_dir}/{path}")[1]
+
+    due = step(dead_letters(outbox, acks, with_properties=True).where(F.col("state") == "pending"), "due")
+    sent, replies = [], []
+    for task in TASK_ORDER:
+        key = (*_key_of(task), "delivery_id")
+        records = due.where((F.col("task") == task) & no_null_part(key)).select("task", *key, "properties", "timestamp")
+        batched = assign_batches(records, key).drop("task", "bucket").withColumn("sent_at", F.current_timestamp())
+        sent.append(step(batched, f"sent/task={task}"))
+        answered = send_attempt(sent[-1], task, MAX_ATTEMPTS, write_batch, more_key=["delivery_id"])
+        replies.append(step(answered.withColumn("acked_at", F.current_timestamp()), f"replies/task={task}"))
+        sent[-1] = sent[-1].withColumns({"task": F.lit(task), "attempt": F.lit(MAX_ATTEMPTS)})
+    sent, replies = (reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts) for parts in (sent, replies))
+    record = ["delivery_id", "task", "attempt", *NODE_KEY, *EDGE_KEY, "timestamp"]
+    row_id, none = F.xxhash64(*record), F.lit(None).cast("string")
+    node = is_node_task(F.col("task"))
+    step(sent.select(row_id.alias("request_id"), *record, F.col("batch").alias("batch_no"), "properties", "sent_at"), "write_outbox")
+    replies = step(replies.select(
+        row_id.alias("ack_id"), *record, "status", "statusMessage", F.when(node, F.col("entityId")).alias("nodeId"),
+        F.when(~node, F.col("entityId")).alias("edgeId"), none.alias("nodeIdFrom"), none.alias("nodeIdTo"), "acked_at"), "write_acks")
+    step(replies.where(~F.col("status").eqNullSafe("SUCCESS")).select(*record, "statusMessage"), "dead_letters")
+    return replies
 
 
 class FolderStore:

@@ -3,8 +3,9 @@
 from pyspark.sql import functions as F
 
 from graphsync.operators.batches import assign_batches
-from graphsync.plans.send import FolderStore, send_with_retry
+from graphsync.plans.send import FolderStore, resume_sends, send_with_retry
 from graphsync.operators.writes import retry_set
+from graphsync.sources import tables
 
 DDL = "nodeLabel string, nodeName string, properties array<struct<name:string,value:string>>, timestamp bigint"
 
@@ -92,3 +93,28 @@ def test_retry_set_keys_on_timestamp(spark):
         "acked_at", F.current_timestamp())
     got = sorted(r["request_id"] for r in retry_set(sent, acks).collect())
     assert got == [1, 2]
+
+
+def test_a_stopped_send_goes_on_from_acknowledged_attempts(spark, scratch):
+    changes = {"UpdateNodes": _records(spark, 20), "InsertNodes": _records(spark, 10)}
+    send_with_retry(spark, {"UpdateNodes": changes["UpdateNodes"]}, Flaky("p00003"), f"{scratch}/stopped")
+
+    def only_inserts(task, attempt, records):
+        return {"status": ["SUCCESS" if task == "InsertNodes" else "FAILURE"] * len(records)}
+
+    again = send_with_retry(spark, changes, only_inserts, f"{scratch}/stopped")
+    assert again.acks.where("status = 'SUCCESS'").count() == 30
+
+
+def test_resumed_sends_settle_every_due_record(spark, data_dir, scratch):
+    outbox, acks = (read(spark, f"{data_dir}/odd") for read in (tables.write_outbox, tables.write_acks))
+
+    def no_edges(task, attempt, records):
+        return {"status": ["FAILURE" if task.endswith("Edges") else "SUCCESS"] * len(records)}
+
+    settled = resume_sends(spark, outbox, acks, no_edges, f"{scratch}/one")
+    assert {(r[0][-5:], r[1]) for r in settled.select("task", "status").distinct().collect()} == {("Nodes", "SUCCESS"), ("Edges", "FAILURE")}
+    assert spark.read.parquet(f"{scratch}/one/dead_letters/*").count() == settled.where("status = 'FAILURE'").count()
+    more = [spark.read.parquet(f"{scratch}/one/{name}/*") for name in ("write_outbox", "write_acks")]
+    log = [old.unionByName(new, allowMissingColumns=True) for old, new in zip((outbox, acks), more)]
+    assert resume_sends(spark, *log, no_edges, f"{scratch}/two").isEmpty()
