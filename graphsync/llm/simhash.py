@@ -17,10 +17,11 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from graphsync.llm.text import packed, whole
 from graphsync.operators.graph import component_roots
 from graphsync.sources.sinks import new_run_dir, write_and_read
 
@@ -55,14 +56,14 @@ def fingerprint_of(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(ones * 2 > n, bitorder="little").view("<i8")[0])
 
 
-def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (bigint) of every row."""
+def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, *more: Column) -> DataFrame:
+    """``doc_id`` and ``fingerprint`` (bigint) of every row, and ``more`` columns."""
 
     @F.pandas_udf(T.LongType())
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint_of(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
+    return docs.select("doc_id", fingerprint("text").alias("fingerprint"), *more)
 
 
 def _bits(first: int):
@@ -111,6 +112,16 @@ def _crowded_links(fingerprints: DataFrame) -> DataFrame:
         F.explode("fps").alias("v"), F.array_min("fps").alias("u")).where(F.col("v") != F.col("u")).distinct()
 
 
+def _components(prints: DataFrame, first: Column) -> tuple:
+    """``(fp, root)`` of every fingerprint in ``prints``, and for every root the least ``first`` of its rows."""
+    # One row per fingerprint: a large group of copies counts once from here on.
+    distinct = prints.groupBy(F.col("fingerprint").alias("fp")).agg(F.min(first).alias("first"))
+    roots = component_roots(links(distinct.select("fp")))
+    rooted = distinct.join(roots.withColumnRenamed("v", "fp"), "fp", "left").select(
+        "fp", "first", F.coalesce("root", "fp").alias("root"))
+    return rooted.select("fp", "root"), rooted.groupBy("root").agg(F.min("first").alias("first"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (bigint) and ``component_id`` for every row of ``docs``.
 
@@ -121,21 +132,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     """
     spark = docs.sparkSession
     prints = write_and_read(spark, with_fingerprint(docs, shingle_words), f"{new_run_dir(spark, 'simhash')}/fingerprints")
-    # One row per fingerprint: a large group of copies counts once from here on.
-    distinct = prints.groupBy(F.col("fingerprint").alias("fp")).agg(F.min("doc_id").alias("first_id"))
-    roots = component_roots(links(distinct.select("fp")))
-    rooted = distinct.join(roots.withColumnRenamed("v", "fp"), "fp", "left").select(
-        "fp", "first_id", F.coalesce("root", "fp").alias("root"))
-    ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    of_print = rooted.join(ids, "root").select(F.col("fp").alias("fingerprint"), "component_id")
+    rooted, firsts = _components(prints, F.col("doc_id"))
+    of_print = rooted.join(firsts, "root").select(F.col("fp").alias("fingerprint"), F.col("first").alias("component_id"))
     return prints.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def _row_key() -> Column:
+    """Digest of a row's id and text. Ids may be missing or repeated, so they don't tell rows apart."""
+    return F.unhex(F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(" "), whole(F.col("text")))))
+
+
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The document with the smallest id of every group of near-duplicates, columns as given.
 
-    Of repeated rows with the same id one stays.
+    A group without any id keeps one document too, and so does each of several groups that
+    share an id. Of repeated rows one stays.
     """
-    groups = near_duplicates(docs, shingle_words)
-    keep = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(keep, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    spark = docs.sparkSession
+    prints = with_fingerprint(docs, shingle_words, _row_key().alias("key"))
+    prints = write_and_read(spark, prints, f"{new_run_dir(spark, 'simhash')}/fingerprints")
+    _, firsts = _components(prints, F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "key"))
+    keep = firsts.select(F.col("first.key").alias("_key"), F.col("root").alias("_root"))
+    rows = packed(docs, "doc_id", "text").select(_row_key().alias("_key"), "_row")
+    return rows.join(keep, "_key").dropDuplicates(["_root"]).select("_row.*")

@@ -69,6 +69,17 @@ def test_groups_match_brute_force_and_keep_one_document(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_every_group_keeps_a_document_without_ids_or_with_shared_ones(spark):
+    rng = random.Random(8)
+    texts = [_prose(rng, 60) for _ in range(6)]
+    ids = [None, None, None, 7, 7, 8]
+    rows = [*zip(ids, texts), (None, texts[0]), (None, texts[3]), (9, texts[5]), (7, texts[4])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = simhash.keep_one_per_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(zip(ids, texts), key=str)
+
+
 def test_crowded_entries_lose_no_link(spark):
     """A cloud of fingerprints that share their second half: too many for one table entry."""
     rng = random.Random(4)
