@@ -31,8 +31,10 @@ from pyspark.sql import functions as F
 SAMPLES = 2
 #: Characters of text whose lattices are built together.
 CHUNK_CHARS = 400_000
-#: Pieces don't cross a multiple of this many bytes in a run without spaces.
-MAX_RUN_BYTES = 256
+#: Runs without spaces of more bytes than this are cut, only where no piece of the vocabulary crosses.
+LONG_RUN_BYTES = 256
+#: Least distance of such cuts, about.
+PART_BYTES = 64
 _SPACE = "▁"
 _RUN = re.compile(b" +[^ ]*")
 
@@ -80,20 +82,53 @@ class Vocabulary:
                 self.next[number[k] * 256 + b] = number[child]
         self.ends = np.array(ends, np.int32)[order]
 
+    def found(self, data: np.ndarray, left: np.ndarray):
+        """Places, length and ids of the pieces in ``data``, for one length after another.
+
+        ``left`` is how many bytes a piece may have at each place, at least one.
+        """
+        at, node, length = np.arange(len(data)), np.zeros(len(data), np.int32), 0
+        while len(at):
+            node = self.next[node * 256 + data[at + length]]
+            length += 1
+            on = node >= 0
+            at, node = at[on], node[on]
+            end = self.ends[node]
+            hit = end >= 0
+            yield at[hit], length, end[hit]
+            on = (node < self.inner) & (left[at] > length)
+            at, node = at[on], node[on]
+
 
 @lru_cache(maxsize=2)
 def vocabulary(content: bytes) -> Vocabulary:
     return Vocabulary(content)
 
 
-def _runs(text: str) -> list:
-    """The text with a space before it, cut where a run of spaces begins, as UTF-8."""
+def _runs(text: str, vocab: Vocabulary) -> list:
+    """The text with a space before it, cut where a run of spaces begins, as UTF-8.
+
+    Long runs are cut further, at places that lie inside no piece. Every segmentation has a
+    border there, so the segmentations of the parts make up those of the whole run.
+    """
     runs = _RUN.findall((" " + text).encode("utf-8", "surrogatepass"))
-    if max(map(len, runs)) > MAX_RUN_BYTES:
-        runs = [r[i : i + MAX_RUN_BYTES] for r in runs for i in range(0, len(r), MAX_RUN_BYTES)]
+    if max(map(len, runs)) > LONG_RUN_BYTES:
+        runs = [part for r in runs for part in (_parts(r, vocab) if len(r) > LONG_RUN_BYTES else [r])]
     return runs
 
 
+def _parts(run: bytes, vocab: Vocabulary) -> list:
+    """The run cut at places that no piece crosses."""
+    data = np.frombuffer(run, np.uint8)
+    crossing = np.zeros(len(data) + 1, np.int32)
+    for at, length, _ in vocab.found(data, np.arange(len(data), 0, -1)):
+        crossing[at + 1] += 1
+        crossing[at + length] -= 1
+    free = np.flatnonzero(np.cumsum(crossing)[:-1] == 0)
+    cuts = [*free[np.diff(free // PART_BYTES, prepend=-1) > 0].tolist(), len(run)]
+    return [run[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
 class Lattice:
     """All segmentations of different runs of text, their bytes end to end.
 
@@ -107,22 +142,13 @@ class Lattice:
         data = np.frombuffer(b"".join(runs), np.uint8)
         self.start = np.concatenate([[0], np.cumsum(sizes)])
         self.left = np.repeat(self.start[1:], sizes) - np.arange(len(data))  # bytes to the run's end
-        at, node, length = np.arange(len(data)), np.zeros(len(data), np.int32), 0
         froms, spans, pieces = [], [], []
         spelled = np.ones(len(data), bool)  # characters that are no piece are spelled in bytes
-        while len(at):
-            node = vocab.next[node * 256 + data[at + length]]
-            length += 1
-            on = node >= 0
-            at, node = at[on], node[on]
-            end = vocab.ends[node]
-            hit = end >= 0
-            froms.append(at[hit])
-            spans.append(np.full(int(hit.sum()), length, np.int16))
-            pieces.append(end[hit])
-            spelled[at[hit & (_CHAR_BYTES[data[at]] == length)]] = False
-            on = (node < vocab.inner) & (self.left[at] > length)
-            at, node = at[on], node[on]
+        for at, length, found in vocab.found(data, self.left):
+            froms.append(at)
+            spans.append(np.full(len(at), length, np.int16))
+            pieces.append(found)
+            spelled[at[_CHAR_BYTES[data[at]] == length]] = False
         at = np.flatnonzero(spelled)
         froms, spans, pieces = (
             np.concatenate([*x[::-1], last]) for x, last in ((froms, at), (spans, np.ones(len(at), np.int16)), (pieces, vocab.byte_id[data[at]])))
@@ -197,7 +223,7 @@ def draw(keys: list, texts: list, vocab: Vocabulary, samples: int) -> list:
     open branch stands for all ways that leave a found path at one position by an edge not yet
     taken there; its value is the largest perturbed log-probability among them.
     """
-    runs = [_runs(t) if t else [] for t in texts]
+    runs = [_runs(t, vocab) if t else [] for t in texts]
     none = np.zeros(0, np.int64)
     if not any(runs):
         return [[(none, 0.0, 1.0)] for _ in texts]

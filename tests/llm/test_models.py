@@ -52,6 +52,23 @@ def test_samples_follow_their_probabilities():
     assert abs(np.mean([tuple(found[0][0]) == best[1] for found in drawn]) - math.exp(best[0])) < 0.02
 
 
+def test_long_runs_keep_all_their_segmentations():
+    with open(MODEL, "rb") as file:
+        vocab = pieces.vocabulary(file.read())
+    single = set(vocab.byte_id.tolist())
+    weight = {b: w for i, (b, w) in enumerate(zip(vocab.bytes_of, vocab.log_weight)) if b and i not in single}
+    for text in ("internationalization" * 40, "中国人民大学" * 100 + "http://example.org/index" * 20, "x" * 700):
+        data = (" " + text).encode()
+        mass = np.full(len(data) + 1, -np.inf)
+        mass[-1] = 0
+        for p in reversed(range(len(data))):
+            ways = [weight[data[p:q]] + mass[q] for q in range(p + 1, min(p + 48, len(data)) + 1) if data[p:q] in weight]
+            mass[p] = np.logaddexp.reduce(ways) if ways else -np.inf
+        for ids, log_prob, _ in pieces.draw([1], [text], vocab, 2)[0]:
+            assert not single & set(ids.tolist())
+            assert math.isclose(log_prob, vocab.log_weight[ids].sum() - mass[0], abs_tol=1e-6)
+
+
 @pytest.mark.parametrize("order", [2, 3])
 def test_probabilities_after_every_context_sum_to_one(spark, order):
     docs = documents(spark, ["a b a c a b", "b a A b c", "a b d", None])
