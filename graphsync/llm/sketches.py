@@ -15,7 +15,7 @@ from graphsync.llm.text import let, words
 
 SHINGLE_WORDS = 5
 #: One in how many shingle hashes is kept.
-SCALE = 8
+SCALE = 2
 
 
 def _kept(hashes: Column, scale: int) -> Column:

@@ -23,6 +23,18 @@ def test_likeness_and_containment_come_near_the_truth(spark):
     assert abs(row[0] - 996 / 3996) < 0.06 and row[1] == 1 and row[2]
 
 
+def test_short_near_copies_are_alike(spark):
+    rng = random.Random(9)
+    word = lambda: f"w{rng.getrandbits(40)}"
+    pairs = []
+    for _ in range(200):
+        common = [word() for _ in range(20)]
+        pairs.append(tuple(" ".join(common + [word() for _ in range(10)]) for _ in range(2)))
+    rows = spark.createDataFrame(pairs, "a string, b string").select(
+        sketches.likeness(sketches.sketch(F.col("a")), sketches.sketch(F.col("b")))).collect()
+    assert min(r[0] for r in rows) > 0 and abs(np.mean([r[0] for r in rows]) - 16 / 36) < 0.04
+
+
 def test_equal_texts_alone_share_a_fingerprint(spark):
     rows = documents(spark, [*ODD, "a b c d e f g"]).orderBy("doc_id").select(sketches.fingerprint(sketches.sketch(F.col("text")))).collect()
     assert [r[0] for r in rows[:3]] == [""] * 3 and rows[3] == rows[4] and len({r[0] for r in rows}) == 5
