@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphsync.llm import decision_lists, katz, mixing, personal_data, pieces, secrets, simhash, toxicity, warc
-from graphsync.llm.text import fold
+from graphsync.llm.text import fold, whole
+from graphsync.llm.token_counts import n_tokens
 from graphsync.sources.sinks import new_run_dir, write_and_read
 
 
@@ -21,6 +22,11 @@ def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def byte_tokenizer() -> str:
+    """The byte-pair vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def toxicity_scores(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFrame:
     """Toxicity of every document. One fold of the labels is held out, to measure it on."""
     docs, held_out = _table(spark, base_dir, "documents"), fold(F.col("doc_id"), folds) == 0
@@ -78,3 +84,9 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write all pages as web archives, and list their records as the archives hold them."""
     archives = warc.write(_table(spark, base_dir, "pages"), new_run_dir(spark, "archived-pages"))
     return warc.read(archives, with_payload=False).drop("payload")
+
+
+def token_counts(spark: SparkSession, base_dir: str, limit: int = 512) -> DataFrame:
+    """Number of tokens of every document, and whether it exceeds a model's context."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", F.octet_length(whole(F.col("text"))).cast("bigint").alias("n_bytes"), n_tokens(F.col("text"), byte_tokenizer()).alias("n_tokens"))
+    return docs.withColumn("over_limit", F.col("n_tokens") > limit)
