@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphsync.llm import decision_lists, katz, mixing, personal_data, pieces, secrets, simhash, toxicity, warc
+from graphsync.llm import decision_lists, katz, lexical_search, mixing, personal_data, pieces, secrets, simhash, toxicity, warc, whitening
 from graphsync.llm.text import fold, whole
 from graphsync.llm.token_counts import n_tokens
 from graphsync.sources.sinks import new_run_dir, write_and_read
@@ -90,3 +90,22 @@ def token_counts(spark: SparkSession, base_dir: str, limit: int = 512) -> DataFr
     """Number of tokens of every document, and whether it exceeds a model's context."""
     docs = _table(spark, base_dir, "documents").select("doc_id", F.octet_length(whole(F.col("text"))).cast("bigint").alias("n_bytes"), n_tokens(F.col("text"), byte_tokenizer()).alias("n_tokens"))
     return docs.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Uncorrelated components of every embedding, one row for each, with how well they are whitened."""
+    rows = _table(spark, base_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector")).where(whitening.usable(F.col("vector")))
+    model = whitening.learn(rows)
+    if model is None:
+        return rows.selectExpr("vec_id", "1 AS component", "0L AS n", "0L AS deviation", "0D AS whitened", "0D AS explained", "0D AS identity_error").limit(0)
+    out = rows.select("vec_id", model.apply(F.col("vector")).alias("w")).select("vec_id", "w.*")
+    error = whitening.identity_error(out)
+    out = out.select("vec_id", F.expr("try_cast(deviation AS bigint)").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return out.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation", "whitened",
+        F.get(F.array(*map(F.lit, model.explained)), F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def best_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that match every benchmark item best."""
+    return lexical_search.ranked(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
