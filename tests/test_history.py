@@ -1,5 +1,6 @@
 """The graph that keeps every version: loads in parts, reads as of a drop, and drops taken back."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from graphsync.jobs import history as jobs
@@ -54,3 +55,59 @@ def test_retracted_drops_leave_the_graph_of_all_others(spark, data_dir, scratch)
     created = edges.join(tables.graph_edges(spark, base).select("edgeId"), "edgeId", "left_anti")
     for end in ("nodeIdFrom", "nodeIdTo"):
         assert created.join(nodes, created[end] == nodes["nodeId"], "left_anti").isEmpty()
+
+
+def _changes(con, base, late):
+    """Versions that differ between the SQL's history without the late rows and the one with them."""
+    sql, columns = reference_sql("graph_history"), ["entity", *NODE.key, *EDGE.key, "valid_from", "valid_to", "properties", "timestamp"]
+    after = {r[:9]: r[9:] for r in duck_rows(con, sql, columns)}
+    for table in ("node_deliveries", "edge_deliveries"):
+        con.execute(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM read_parquet('{base}/{table}.parquet') WHERE NOT ({late})")
+    before = {r[:9]: r[9:] for r in duck_rows(con, sql, columns)}
+    changed = [k for k in before.keys() | after.keys() if before.get(k) != after.get(k)]
+    return [(*k, "add" if k not in before else "alter" if k in after else "remove", *after.get(k, (None,) * 3)) for k in changed]
+
+
+LATE = "epoch_ms(ingested_at) - epoch_ms(strptime(CAST(delivery_id AS VARCHAR), '%Y%m%d%H')) > 86400000"
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_late_rows_change_what_a_full_load_would(spark, data_dir, scratch, folder):
+    base = f"{data_dir}/{folder}"
+    got = spark_rows(jobs.load_late_rows(spark, base, scratch))
+    want = _changes(duck(base), base, LATE)
+    assert len(want) > 5 and diff(got, want) == ([], [])
+    assert jobs.load_late_rows(spark, base, scratch).isEmpty()
+
+
+def test_drops_may_load_in_any_order(spark, data_dir, scratch):
+    """Every third drop first, then all others in two portions, the later ones first."""
+    base = f"{data_dir}/odd"
+    rows = tables.node_deliveries(spark, base), tables.edge_deliveries(spark, base)
+    third = F.crc32(F.col("delivery_id").cast("string")) % 3
+    first, *others = ([r.where(third == k) for r in rows] for k in (0, 2, 1))
+    H.load_new_drops(spark, *first, tables.graph_nodes(spark, base), tables.graph_edges(spark, base), f"{scratch}/parts")
+    for late in others:
+        H.load_late_rows(spark, *late, f"{scratch}/parts")
+    _load(spark, base, f"{scratch}/whole")
+    for kind in (NODE, EDGE):
+        assert diff(*(spark_rows(H.versions(spark, f"{scratch}/{name}", kind)) for name in ("parts", "whole"))) == ([], [])
+    after = [H._runs(spark, f"{scratch}/{name}")[-1].path for name in ("parts", "whole")]
+    for table in ("current_nodes", "current_edges", "waiting"):
+        keys = [c for c in spark.read.parquet(f"{after[1]}/{table}").columns if c != "run"]
+        assert diff(*(spark_rows(spark.read.parquet(f"{path}/{table}").select(keys)) for path in after)) == ([], []), table
+
+
+def test_a_later_run_finds_rows_that_landed_for_loaded_drops(spark, data_dir, scratch):
+    base = f"{data_dir}/sf0.001"
+    rows = tables.node_deliveries(spark, base), tables.edge_deliveries(spark, base)
+    landed = F.lit("2026-11-04 05:05:00").cast("timestamp")
+    early = [r.where(F.col("ingested_at") < landed) for r in rows]
+    H.load_new_drops(spark, *early, tables.graph_nodes(spark, base), tables.graph_edges(spark, base), f"{scratch}/parts")
+    assert H.landed_since(spark, rows[1], f"{scratch}/parts").where(F.col("ingested_at") >= landed).count() > 0
+    assert diff(spark_rows(jobs.graph_history(spark, base, f"{scratch}/parts")), spark_rows(jobs.graph_history(spark, base, f"{scratch}/whole"))) == ([], [])
+
+
+def test_late_rows_need_a_loaded_store(spark, data_dir, scratch):
+    with pytest.raises(ValueError):
+        H.load_late_rows(spark, *(t(spark, f"{data_dir}/odd") for t in (tables.node_deliveries, tables.edge_deliveries)), scratch)
