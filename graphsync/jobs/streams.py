@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from graphsync.schema import EDGE_KEY, NODE_KEY
-from graphsync.sources import tables
+from graphsync.sources import buckets, tables
 from graphsync.sources.sinks import new_run_dir
 from graphsync.streaming import counts, feed, upserts
 from graphsync.streaming.sources import file_stream
@@ -26,9 +26,8 @@ def stream_node_upserts(spark: SparkSession, base_dir: str, state_dir: str | Non
     """Node table kept current from streamed node rows; canonical properties per key."""
     state = state_dir or new_run_dir(spark, "stream_node_upserts")
     ns, _ = _streams(spark, base_dir)
-    upserts.run_node_stream(spark, ns, state)
-    table = upserts.current_nodes(spark, tables.graph_nodes(spark, base_dir), state)
-    return upserts.canonical_table(table, NODE_KEY)
+    upserts.run_node_stream(spark, ns, state, tables.graph_nodes(spark, base_dir))
+    return upserts.canonical_table(buckets.read(spark, f"{state}/node_table"), NODE_KEY)
 
 
 def stream_edge_upserts(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:

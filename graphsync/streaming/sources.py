@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphsync.sources.sinks import completed_attempt, list_names, read_back, write_step
+from graphsync.sources.sinks import completed_attempt, list_names, write_step
 
 
 def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,11 +41,8 @@ def committed_ids(spark: SparkSession, folder: str) -> list:
 
 def committed(spark: SparkSession, folder: str, schema) -> DataFrame:
     """All committed batches of ``folder`` as one table, with the batch id as ``batch``."""
-    parts = [
-        read_back(spark, completed_attempt(spark, f"{folder}/batch={i}"), schema).withColumn(
-            "batch", F.lit(i).cast("bigint"))
-        for i in committed_ids(spark, folder)
-    ]
-    if not parts:
+    paths = [completed_attempt(spark, f"{folder}/batch={i}") for i in committed_ids(spark, folder)]
+    if not paths:
         return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("bigint"))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    batch = F.regexp_extract("_metadata.file_path", r"/batch=([0-9]+)/[^/]*/[^/]*$", 1)  # one scan, however many batches there are
+    return spark.read.schema(schema).parquet(*paths).withColumn("batch", batch.cast("bigint"))

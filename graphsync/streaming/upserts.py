@@ -4,17 +4,16 @@ Nodes. Valid rows feed a streaming aggregation that keeps, per key, the maximum
 (timestamp, raw text, decoded properties): Spark's state store holds this latest-applied
 version across restarts (``checkpointLocation``). In update mode every micro-batch emits
 the keys whose version it touched; ``foreachBatch`` commits them once per batch id to a
-change log. Rejected rows go to a quarantine table through a second, append-only query.
-The node table is the stored table with the change log applied (``current_nodes``);
+change log and the node table. Rejected rows go to a quarantine table through a second, append-only query.
+Without a stored table to start from, ``current_nodes`` applies the change log to one;
 the result does not depend on arrival order, batch boundaries or restarts because the
 maximum is order-free.
 
-Edges. An edge row counts once both endpoints have appeared among node rows. Node rows
-and edge rows stream together; each micro-batch adds its node keys to the set seen so
-far, joins the held edge rows plus the new ones against that set, releases the rows whose
-endpoints are now present and holds the rest. Seen keys and held rows are versioned
-state tables committed per batch id. Released rows are validated (rejects quarantined)
-and reduced to the latest version per key in the change log.
+Edges. An edge row counts once both endpoints have appeared among node rows. Edge rows are
+joined with the stream of new node keys, once for each endpoint, and so wait in the state
+store under the endpoint they lack; those that find both at once are never stored. A
+micro-batch thus costs what arrived and what it releases. Released rows are validated (rejects
+quarantined) and reduced to the latest version per key in the change log.
 """
 
 from __future__ import annotations
@@ -23,12 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphsync.functions.properties import canonical
-from graphsync.operators.endpoints import with_endpoint_reason
-from graphsync.operators.records import keep_where, latest, rejects, validate
+from graphsync.operators.records import latest, rejects, validate
 from graphsync.plans.merge import apply_edge_changes, apply_node_changes, edge_changes, node_changes
 from graphsync.schema import EDGE, EDGE_KEY, NODE, NODE_KEY, RAW_EDGE_COLS
-from graphsync.sources.sinks import completed_attempt, read_back
-from graphsync.streaming.sources import commit_batch, committed, committed_ids
+from graphsync.sources import buckets
+from graphsync.streaming.sources import commit_batch, committed
 
 LATEST_FIELDS = ("timestamp", "properties_text", "properties")
 
@@ -46,8 +44,15 @@ def latest_schema(key):
     )
 
 
-def run_node_stream(spark: SparkSession, node_stream: DataFrame, state_dir: str) -> None:
-    """Process every available node file: quarantine rejects, log latest versions per key."""
+def run_node_stream(spark: SparkSession, node_stream: DataFrame, state_dir: str, stored_nodes: DataFrame | None = None) -> None:
+    """Process every available node file: quarantine rejects, log latest versions per key.
+
+    With ``stored_nodes``, the node table starts from it, and every micro-batch merges its keys
+    into the table once, rewriting only the buckets that they fall into.
+    """
+    table = f"{state_dir}/node_table"
+    if stored_nodes is not None and buckets.last_version(spark, table) is None:
+        buckets.create(spark, stored_nodes, NODE_KEY, table)
     checked = validate(node_stream, NODE)
     quarantine = (
         rejects(node_stream, NODE).writeStream.format("parquet")
@@ -58,7 +63,10 @@ def run_node_stream(spark: SparkSession, node_stream: DataFrame, state_dir: str)
     agg = latest(checked, NODE, valid=F.col("reason").isNull()).select(*NODE_KEY, *LATEST_FIELDS, "versions")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(batch.sparkSession, batch, f"{state_dir}/node_changes", batch_id)
+        s = batch.sparkSession
+        batch = commit_batch(s, batch, f"{state_dir}/node_changes", batch_id)
+        if stored_nodes is not None:
+            buckets.merge(s, table, batch, lambda rows: apply_node_changes(rows, node_changes(batch, rows)), batch_id + 1)
 
     upserts = (
         agg.writeStream.outputMode("update").foreachBatch(commit)
@@ -89,68 +97,44 @@ def canonical_table(table: DataFrame, key) -> DataFrame:
 
 # Edges -------------------------------------------------------------------------------
 
-_SEEN = "nodelabel string, nodename string"
+#: Edge rows at one endpoint are spread over this many state partitions, as hubs have a large share of all edges.
+SPREAD = 8
+#: Spark holds rows for a later match only up to a watermark. This one never moves: rows wait as long as it takes.
+_ALWAYS = "always"
 
 
-def _edge_state(spark: SparkSession, state_dir: str, batch_id: int, edge_schema):
-    """Seen node keys and held edge rows as of the last batch committed before ``batch_id``."""
-    prior = [i for i in committed_ids(spark, f"{state_dir}/held") if i < batch_id]
-    if not prior:
-        return spark.createDataFrame([], _SEEN), spark.createDataFrame([], edge_schema)
-    last = prior[-1]
-    seen = read_back(spark, completed_attempt(spark, f"{state_dir}/seen/batch={last}"), _SEEN)
-    held = read_back(spark, completed_attempt(spark, f"{state_dir}/held/batch={last}"), edge_schema)
-    return seen, held
+def _held_until_delivered(edge_stream: DataFrame, node_stream: DataFrame) -> DataFrame:
+    """Edge rows, each from the moment on that both its endpoints have been delivered."""
+    always = F.timestamp_seconds(F.lit(1))
+    keys = node_stream.select("nodelabel", "nodename").where("nodelabel IS NOT NULL AND nodename IS NOT NULL").dropDuplicates()
+    keys = keys.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))).withColumn(_ALWAYS, always).withWatermark(_ALWAYS, "1 second")
+    out = edge_stream.withColumn(_ALWAYS, always).withWatermark(_ALWAYS, "1 second")
+    for side, other in (("from", "to"), ("to", "from")):
+        spread = F.pmod(F.xxhash64(f"nodelabel{other}", f"nodename{other}", "edgelabelto"), F.lit(SPREAD)).cast("int")
+        ends = [f"nodelabel{side}", f"nodename{side}", "part", _ALWAYS]
+        out = out.withColumn("part", spread).join(keys.toDF(*ends), ends, "left_semi")
+    return out.select(*edge_stream.columns)
 
 
 def run_edge_stream(spark: SparkSession, node_stream: DataFrame, edge_stream: DataFrame, state_dir: str) -> None:
     """Process every available node and edge file; release edges whose endpoints arrived."""
-    edge_cols = list(RAW_EDGE_COLS) + ["delivery_id", "ingested_at"]
-    no_str = F.lit(None).cast("string")
-    nodes_full = node_stream.select(
-        F.lit("node").alias("entity"), "nodelabel", "nodename",
-        *[no_str.alias(c) for c in ("nodelabelfrom", "nodenamefrom", "nodelabelto", "nodenameto", "edgelabelto")],
-        "properties", "timestamp", "delivery_id", "ingested_at",
-    )
-    edges_full = edge_stream.select(F.lit("edge").alias("entity"), no_str.alias("nodelabel"),
-                                    no_str.alias("nodename"), *edge_cols)
-    both = nodes_full.unionByName(edges_full)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def commit(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        if batch_id in committed_ids(s, f"{state_dir}/held"):
-            return
-        batch = batch.persist()
-        edge_rows_b = batch.where(F.col("entity") == "edge").select(*edge_cols)
-        node_rows_b = batch.where(F.col("entity") == "node").select(
-            "nodelabel", "nodename", "properties", "timestamp", "delivery_id", "ingested_at")
-        seen_prev, held_prev = _edge_state(s, state_dir, batch_id, edge_rows_b.schema)
-        seen = commit_batch(s, seen_prev.unionByName(node_rows_b.select("nodelabel", "nodename")).distinct(),
-                            f"{state_dir}/seen", batch_id)
-        checked = with_endpoint_reason(held_prev.unionByName(edge_rows_b), seen)
-        released = commit_batch(
-            s, validate(keep_where(checked, F.col("endpoint_reason").isNull()).drop("endpoint_reason"), EDGE),
-            f"{state_dir}/released", batch_id)
+        released = commit_batch(s, validate(batch, EDGE), f"{state_dir}/released", batch_id)
         bad = released.where(F.col("reason").isNotNull()).select(
             *[F.col(c).alias(r) for r, c in zip(EDGE.raw_key, EDGE.key)],
             F.col("properties_text").alias("properties"), "timestamp", "delivery_id", "reason")
-        commit_batch(s, bad, f"{state_dir}/quarantine", batch_id)
-        commit_batch(s, latest(released, EDGE, valid=F.col("reason").isNull()).drop("superseded"),
-                     f"{state_dir}/edge_changes", batch_id)
-        nv = validate(node_rows_b, NODE)
-        commit_batch(s, latest(nv, NODE, valid=F.col("reason").isNull()).drop("superseded"),
-                     f"{state_dir}/node_changes", batch_id)
-        # Committing the held rows last marks the batch as done.
-        commit_batch(s, checked.where(F.col("endpoint_reason").isNotNull()).drop("endpoint_reason"),
-                     f"{state_dir}/held", batch_id)
-        batch.unpersist()
-
-    q = (
-        both.writeStream.foreachBatch(process)
+        commit_batch(s, bad, f"{state_dir}/edge_quarantine", batch_id)
+        commit_batch(s, latest(released, EDGE, valid=F.col("reason").isNull()).drop("superseded"), f"{state_dir}/edge_changes", batch_id)
+
+    edges = (
+        _held_until_delivered(edge_stream.select(*RAW_EDGE_COLS, "delivery_id", "ingested_at"), node_stream)
+        .writeStream.foreachBatch(commit)
         .option("checkpointLocation", f"{state_dir}/checkpoints/edges")
         .trigger(availableNow=True).start()
     )
-    q.awaitTermination()
+    run_node_stream(spark, node_stream, state_dir)  # edges to create need the node table
+    edges.awaitTermination()
 
 
 def current_edges(spark: SparkSession, stored_nodes: DataFrame, stored_edges: DataFrame, state_dir: str) -> DataFrame:

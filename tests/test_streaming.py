@@ -59,6 +59,32 @@ def test_stream_upserts_equal_batch_upserts_across_batches_and_restarts(spark, d
     assert _canon_rows(got_edges, EDGE_KEY) == _canon_rows(want_edges, EDGE_KEY)
 
 
+def test_only_edges_that_lack_an_endpoint_are_held(spark, data_dir, scratch):
+    base = f"{data_dir}/sf0.001"
+    nd, ed = tables.node_deliveries(spark, base), tables.edge_deliveries(spark, base)
+
+    def run():
+        ns, es = (file_stream(spark, f"{scratch}/{t}/*", df.schema) for t, df in (("n", nd), ("e", ed)))
+        query = (upserts._held_until_delivered(es, ns).writeStream.format("parquet").option("path", f"{scratch}/out")
+                 .option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start())
+        query.awaitTermination()
+        joins = [o for o in query.recentProgress[-1].stateOperators if o.operatorName == "symmetricHashJoin"]
+        return sum(o.numRowsTotal for o in joins), spark.read.schema(ed.schema).parquet(f"{scratch}/out").count()
+
+    write_table(nd, f"{scratch}/n/1")
+    write_table(ed.limit(0), f"{scratch}/e/1")
+    nodes_only, _ = run()
+    write_table(ed, f"{scratch}/e/2")
+    held, released = run()
+    complete = ed.dropna(subset=["nodelabelfrom", "nodenamefrom", "nodelabelto", "nodenameto"])  # others never match
+    assert released > 0 and held - nodes_only == complete.count() - released > 0
+    # The missing endpoints land at last.
+    ends = [ed.select(F.col(f"nodelabel{s}").alias("nodelabel"), F.col(f"nodename{s}").alias("nodename")) for s in ("from", "to")]
+    missing = ends[0].union(ends[1]).dropna().distinct()
+    write_table(nd.limit(0).unionByName(missing, allowMissingColumns=True), f"{scratch}/n/2")
+    assert run()[1] == complete.count()
+
+
 def test_stream_counts_match_batch_counts(spark, data_dir, scratch):
     base = f"{data_dir}/sf0.001"
     nd, ed = tables.node_deliveries(spark, base), tables.edge_deliveries(spark, base)
