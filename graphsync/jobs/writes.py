@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from graphsync.operators import writes
+from graphsync.plans.history import in_one_table
+from graphsync.schema import EDGE, NODE
 from graphsync.sources import tables
 from graphsync.sources.sinks import new_run_dir, write_and_read
 
@@ -24,6 +26,12 @@ def dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_and_read(spark, writes.dead_letters(*_log(spark, base_dir)), path)
 
 
+def lost_writes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Acknowledged writes that the stored graph doesn't hold, as records to send again."""
+    nodes, edges = (writes.lost(*_log(spark, base_dir), table(spark, base_dir), kind) for table, kind in ((tables.graph_nodes, NODE), (tables.graph_edges, EDGE)))
+    return in_one_table(nodes, edges, "finding", "properties", "timestamp")
+
+
 def write_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per drop, task and attempt of the outbox: successes, failures and overall status."""
     return writes.write_summary(*_log(spark, base_dir))

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphsync.schema import EDGE_KEY, NODE_KEY
+from graphsync.functions.keys import no_null_part
+from graphsync.functions.properties import same_properties
+from graphsync.schema import EDGE_KEY, NODE, NODE_KEY, PROPS
 
 MATCH = ("delivery_id", "task", "attempt", "timestamp", "_k1", "_k2", "_k3", "_k4", "_k5")
 RECORD = ("delivery_id", "task", "_k1", "_k2", "_k3", "_k4", "_k5", "timestamp")
@@ -97,6 +99,24 @@ def dead_letters(outbox: DataFrame, acks: DataFrame, with_properties: bool = Fal
     )
 
 
+def lost(outbox: DataFrame, acks: DataFrame, stored: DataFrame, kind) -> DataFrame:
+    """The latest acknowledged write of every key that the stored table doesn't hold.
+
+    ``missing``: the key isn't stored; ``different``: it is, with other properties that aren't
+    newer than the write. Records with a null key part can't be matched and are left out.
+    """
+    sent = outbox_matched(outbox.where(is_node_task(F.col("task")) == (kind is NODE)), acks)
+    confirmed = sent.where((F.col("ok_acks") > 0) & no_null_part(kind.key))
+    last = confirmed.groupBy(*kind.key).agg(F.max(F.struct("timestamp", "request_id", "properties")).alias("w"))
+    empty = F.array().cast(PROPS)
+    held = stored.select(*kind.key, F.coalesce("properties", empty).alias("held"), F.col("timestamp").alias("held_since"), F.lit(True).alias("stored"))
+    both = last.join(held, list(kind.key), "left")
+    older = F.col("held_since").isNull() | (F.col("held_since") <= F.col("w.timestamp"))
+    finding = F.when(F.col("stored").isNull(), "missing").when(
+        older & ~same_properties(F.coalesce("w.properties", empty), F.col("held")), "different")
+    return both.withColumn("finding", finding).where("finding IS NOT NULL").select(*kind.key, "finding", "w.properties", "w.timestamp")
+
+
 def write_summary(outbox: DataFrame, acks: DataFrame) -> DataFrame:
     """Per (drop, task, attempt) of the outbox: successes, failures and overall status."""
     m = outbox_matched(outbox, acks)
