@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphsync.operators.batches import DEFAULT_BUCKETS, assign_batches
 from graphsync.operators.changes import CREATE, SKIP, UPDATE, classify
 from graphsync.plans import load as L
 from graphsync.plans.accounting import drop_outcomes
@@ -162,20 +163,18 @@ def late_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def assign_write_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+def assign_write_batches(spark: SparkSession, base_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Node change set cut into batches of at most 1,000 records per task.
 
-    Creates go to ``InsertNodes`` and updates to ``UpdateNodes``; skips are not sent. The
-    number k of parallel buckets is ``DEFAULT_BUCKETS``, whatever the number of records, so
-    each task uses at most ceil(n / 1000) + k batches.
+    Creates go to ``InsertNodes`` and updates to ``UpdateNodes``; skips are not sent. With k
+    ``buckets``, side by side, each task uses at most ceil(n / 1000) + k batches. A bucket is
+    sorted in one piece: allow one for every million records or so.
     """
-    from graphsync.operators.batches import assign_batches
-
     _, _, ch = _node_change_set(spark, base_dir)
     sent = ch.where(F.col("action").isin(CREATE, UPDATE)).select(
         *NODE_KEY, F.when(F.col("action") == CREATE, F.lit("InsertNodes")).otherwise(F.lit("UpdateNodes")).alias("task")
     )
-    return assign_batches(sent, NODE_KEY).select(*NODE_KEY, "task", "batch")
+    return assign_batches(sent, NODE_KEY, buckets=buckets).select(*NODE_KEY, "task", "batch")
 
 
 def edge_change_log(spark: SparkSession, base_dir: str) -> DataFrame:

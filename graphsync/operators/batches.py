@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from graphsync.schema import BATCH_SIZE
 
-#: Parallel buckets of every change set, whatever its size.
+#: Parallel buckets unless a job is told otherwise; enough for some 60 million records.
 DEFAULT_BUCKETS = 64
 # Write tasks in sending order; their position is the task code in batch labels.
 TASKS = ("UpdateNodes", "InsertNodes", "UpdateEdges", "InsertEdges")

@@ -132,7 +132,8 @@ def send_with_retry(spark: SparkSession, changes: dict, write_batch, out_dir: st
     return SendResult(all_acks, step(letters, "dead_letters"))
 
 
-def resume_sends(spark: SparkSession, outbox: DataFrame, acks: DataFrame, write_batch, out_dir: str) -> DataFrame:
+def resume_sends(spark: SparkSession, outbox: DataFrame, acks: DataFrame, write_batch, out_dir: str,
+                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Send every logged record still due once more, and return the acknowledgements.
 
     A record is due if it was sent once and never acknowledged with SUCCESS; those with a
@@ -149,7 +150,7 @@ def resume_sends(spark: SparkSession, outbox: DataFrame, acks: DataFrame, write_
     for task in TASK_ORDER:
         key = (*_key_of(task), "delivery_id")
         records = due.where((F.col("task") == task) & no_null_part(key)).select("task", *key, "properties", "timestamp")
-        batched = assign_batches(records, key).drop("task", "bucket").withColumn("sent_at", F.current_timestamp())
+        batched = assign_batches(records, key, buckets=buckets).drop("task", "bucket").withColumn("sent_at", F.current_timestamp())
         sent.append(step(batched, f"sent/task={task}"))
         answered = send_attempt(sent[-1], task, MAX_ATTEMPTS, write_batch, more_key=["delivery_id"])
         replies.append(step(answered.withColumn("acked_at", F.current_timestamp()), f"replies/task={task}"))

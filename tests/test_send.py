@@ -45,6 +45,17 @@ def test_transient_failure_is_retried(spark, scratch):
     assert res.dead_letters.count() == 0
 
 
+def test_many_buckets_hold_throughout_a_send(spark, scratch):
+    """More buckets than by default: smaller batches, one acknowledgement each, the retry included."""
+    res = send_with_retry(spark, {"InsertNodes": _records(spark, 5000)}, Flaky("p00042"), scratch, batch_size=10, buckets=300)
+    first = res.acks.where("attempt = 1")
+    assert first.count() == 5000 and res.acks.where("attempt = 2").count() == 1 and res.dead_letters.isEmpty()
+    bucket = F.floor(F.col("batch") / 2**32) % 2**16
+    assert first.select(bucket).distinct().count() == 300
+    assert first.groupBy("batch").count().agg(F.max("count")).first()[0] <= 10
+    assert first.select("batch").distinct().count() <= 5000 / 10 + 300
+
+
 def test_permanent_failure_is_a_dead_letter(spark, scratch):
     res = send_with_retry(spark, {"UpdateNodes": _records(spark, 30)}, Flaky("p00003", always=True), scratch)
     assert [r["nodeName"] for r in res.dead_letters.collect()] == ["p00003"]
