@@ -59,9 +59,9 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REP
 
 
 def _cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Of every source: whole ``repeats``, and ``cut``, the last place in the random order that
-    is taken once more (null for none). A document is taken if half of it or more fits."""
-    slices = sizes.groupBy("_source", "_order").agg(F.sum("size").alias("size")).withColumn(
+    """Of every source: whole ``repeats``, and ``cut`` and ``cut_row``, the last place in the random
+    order that is taken once more (null for none). A document is taken if half of it or more fits."""
+    slices = sizes.groupBy("_source", "_order").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows")).withColumn(
         "range", F.shiftrightunsigned(F.col("_order").bitwiseXOR(F.lit(-(2**63))), 64 - RANGES.bit_length() + 1))
     before = Window.partitionBy("_source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = slices.groupBy("_source", "range").agg(F.sum("size").alias("range_size")).select(
@@ -69,30 +69,52 @@ def _cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     repeats = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
     budgets = targets.select("_source", repeats.alias("repeats"), (F.col("target") - repeats * F.col("source_size")).alias("rest"))
     within = Window.partitionBy("_source", "range").orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
-    fits = slices.join(ranges, ["_source", "range"]).withColumn(
-        "before", F.col("earlier") + F.coalesce(F.sum("size").over(within), F.lit(0))
-    ).join(budgets, "_source").where(F.col("before") + F.col("size") / 2 < F.col("rest"))
-    cuts = fits.groupBy("_source").agg(F.max("_order").alias("cut"))
+    room = F.col("rest") - F.col("earlier") - F.coalesce(F.sum("size").over(within), F.lit(0))
+    each = F.col("size") / F.col("rows")
+    # Rows that tie have the same size; as many are taken as fit.
+    fitting = F.when(room <= 0, 0).when(each == 0, F.col("rows")).otherwise(F.least("rows", F.ceil(F.try_divide(room, each) - 0.5)))
+    fits = slices.join(ranges, ["_source", "range"]).join(budgets, "_source").withColumn("fitting", fitting).where("fitting > 0")
+    cuts = fits.groupBy("_source").agg(F.max(F.struct("_order", "fitting")).alias("c")).select("_source", F.col("c._order").alias("cut"), "c.fitting")
+    cuts = cuts.join(_nth_rows(sizes, cuts), "_source").drop("fitting")
     return targets.join(budgets.drop("rest"), "_source").join(cuts, "_source", "left")
 
 
+def _nth_rows(sizes: DataFrame, cuts: DataFrame) -> DataFrame:
+    """``cut_row``: of the rows that tie at each source's cut, the last to be taken.
+
+    Counts of each partition tell where it lies, so that only one partition's rows are put in order.
+    """
+    tied = sizes.join(cuts.withColumnRenamed("cut", "_order"), ["_source", "_order"]).withColumn("part", F.shiftright("_at", 33))
+    counts = tied.groupBy("_source", "part", "fitting").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("_source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    nth = F.col("fitting") - F.coalesce(F.sum("n").over(before), F.lit(0))
+    there = counts.withColumn("nth", nth).where((F.col("nth") > 0) & (F.col("nth") <= F.col("n"))).select("_source", "part", "nth")
+    place = F.row_number().over(Window.partitionBy("_source").orderBy("_at"))
+    return tied.join(there, ["_source", "part"]).withColumn("place", place).where("place = nth").select("_source", F.col("_at").alias("cut_row"))
+
+
 def mixed(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 0) -> DataFrame:
     """``docs`` with ``size`` (its words), ``source_size``, ``target`` and ``copies``: how often
     the mix takes the document.
 
     Sources are ordered by code point, null last. Documents without words have size 0; with a
     source that has no words they are taken 0 times. Rows that repeat both id and text are
-    taken alike. An empty table gives no rows. Columns named like the four results are replaced.
+    told apart by their place in the table only; which of them are taken once more may change if
+    Spark reads the table in other splits, how many doesn't. An empty table gives no rows. Columns
+    named like the four results are replaced. ``docs`` is read twice and must keep its order, as
+    files do.
     """
     spark = docs.sparkSession
     docs = docs.drop("size", "source_size", "target", "copies")
-    sizes = docs.select(_source(), _order(seed), n_words(F.col("text")).alias("size"))
+    at = F.monotonically_increasing_id()
+    sizes = docs.select(_source(), _order(seed), n_words(F.col("text")).alias("size"), at.alias("_at"))
     sizes = write_and_read(spark, sizes, f"{new_run_dir(spark, 'mixing')}/sizes")
     cuts = _cuts(sizes, source_targets(sizes, weights, max_repeats))
     cuts = write_and_read(spark, cuts, f"{new_run_dir(spark, 'mixing')}/cuts")
-    once_more = F.coalesce(F.col("_order") <= F.col("cut"), F.lit(False)).cast("int")
-    return docs.withColumns({"_source": _source(), "_order": _order(seed), "size": n_words(F.col("text"))}).join(
-        cuts, "_source").withColumn("copies", F.col("repeats") + once_more).drop("_source", "_order", "repeats", "cut")
+    taken_first = (F.col("_order") < F.col("cut")) | ((F.col("_order") == F.col("cut")) & (F.col("_at") <= F.col("cut_row")))
+    once_more = F.coalesce(taken_first, F.lit(False)).cast("int")
+    return docs.withColumns({"_source": _source(), "_order": _order(seed), "size": n_words(F.col("text")), "_at": at}).join(
+        cuts, "_source").withColumn("copies", F.col("repeats") + once_more).drop("_source", "_order", "_at", "repeats", "cut", "cut_row")
 
 
 def taken(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 0) -> DataFrame:

@@ -116,3 +116,19 @@ def test_sources_come_near_their_targets(spark):
     taken = mixing.taken(docs)
     assert taken.columns == docs.columns and taken.count() == mixing.mixed(docs).agg(F.sum("copies")).first()[0]
     assert mixing.taken(docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_are_cut_like_others(spark, scratch):
+    """Rows equal in id and text, a third of a large source: targets are met within one document."""
+    rng = random.Random(8)
+    same = documents(spark, [_prose(rng, 10)]).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(1000)))).drop("n")
+    docs = same.unionByName(documents(spark, [_prose(rng, 10) for _ in range(500)])).unionByName(documents(spark, [_prose(rng, 10) for _ in range(3000)], "b"))
+    docs = docs.unionByName(same.withColumn("source", F.lit("c")))
+    docs.repartition(6).write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
+    for seed in range(3):
+        out = mixing.mixed(docs, seed=seed)
+        for r in out.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target")).collect():
+            assert abs(r["taken"] - r["target"]) <= 10
+        count = out.groupBy("source", "doc_id", "copies").count()
+        assert sorted(map(str, count.collect())) == sorted(map(str, mixing.mixed(docs, seed=seed).groupBy("source", "doc_id", "copies").count().collect()))
