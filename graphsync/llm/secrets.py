@@ -23,12 +23,10 @@ _ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 _ACCESS = "AKIA[A-Z0-9]{14,}+"
 _HEX = "[0-9a-f]{16,}+"
 _RUN = "A-Za-z0-9+/_=-"
-#: Whole runs of 20 characters or more.
-_LONG_RUN = rf"[{_RUN}](?<![{_RUN}][{_RUN}])[{_RUN}]{{19,}}+"
-#: About how many documents' words train the model of ordinary strings, at most.
-MAX_SAMPLE_DOCS = 5_000
+#: Whole runs of 12 characters or more.
+_LONG_RUN = rf"[{_RUN}](?<![{_RUN}][{_RUN}])[{_RUN}]{{11,}}+"
 #: Least mean log-likelihood ratio (natural) of a character in a random string.
-MIN_RATIO = 0.5
+MIN_RATIO = 1.0
 _CODES = 128  # characters beyond count as the last code
 
 
@@ -36,21 +34,15 @@ def with_known(docs: DataFrame) -> DataFrame:
     """``docs`` with ``base``, spans of the known forms, and ``runs``, long runs that overlap none."""
     text = whole(F.col("text"))
     assigned = F.filter(matches(text, _ASSIGN, ASSIGN), lambda s: F.length(F.regexp_extract(s["value"], _ASSIGN, 1)) >= 12)
-    mixed = F.filter(matches(text, _LONG_RUN, RANDOM), lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]"))
     access = F.when(F.contains(text, F.lit("AKIA")), matches(text, _ACCESS, ACCESS)).otherwise(F.array())
-    out = docs.withColumns({"base": F.concat(assigned, access, matches(text, _HEX, HEX)), "_runs": mixed})
+    out = docs.withColumns({"base": F.concat(assigned, access, matches(text, _HEX, HEX)), "_runs": matches(text, _LONG_RUN, RANDOM)})
     return out.withColumn("runs", apart_from(F.col("_runs"), F.col("base"))).drop("_runs")
 
 
 def samples(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """Labelled strings ``value`` and ``random``: what known forms hold, and words of prose.
-
-    Words come from about ``MAX_SAMPLE_DOCS`` documents at most, chosen by a hash of the text.
-    """
+    """Labelled strings ``value`` and ``random``: what known forms hold, and all words of all texts."""
     secret = found.select(F.explode("base").alias("s")).select(F.regexp_extract("s.value", rf"[{_RUN}]+$", 0).alias("value"), F.lit(True).alias("random"))
-    share = min(1.0, MAX_SAMPLE_DOCS / max(1, found.count()))
-    few = docs.select("text").where(F.xxhash64("text") <= F.lit(int((share - 0.5) * (2**64 - 2048))))
-    word = few.select(F.explode(words(F.col("text"))).alias("value"), F.lit(False).alias("random"))
+    word = docs.select(F.explode(words(F.col("text"))).alias("value"), F.lit(False).alias("random"))
     # Long words with digits are what is to be judged, so they don't count as ordinary beforehand.
     return secret.unionByName(word.where(~F.col("value").rlike(f"{_HEX}|^(?=.*[0-9]).{{20}}")))
 
@@ -62,13 +54,14 @@ def _codes(value: Column) -> Column:
 def learn(labelled: DataFrame) -> list:
     """Log-likelihood ratio, random to ordinary, of every pair of neighbouring characters.
 
-    One aggregation counts the pairs, of which there are ``128 * 128`` for each label. Unseen
-    pairs count as evenly likely in random strings and as rare in ordinary ones.
+    Equal strings are counted first, then the pairs, of which there are ``128 * 128`` for each
+    label. Unseen pairs count as evenly likely in random strings and as rare in ordinary ones.
     """
-    pairs = labelled.where(F.length("value") > 1).select("random", F.explode(let(_codes(F.col("value")), lambda c: F.zip_with(
+    strings = labelled.where(F.length("value") > 1).groupBy("random", "value").agg(F.count(F.lit(1)).alias("n"))
+    pairs = strings.select("random", "n", F.explode(let(_codes(F.col("value")), lambda c: F.zip_with(
         F.slice(c, F.lit(1), F.size(c) - 1), F.slice(c, F.lit(2), F.size(c) - 1), lambda a, b: a * _CODES + b))).alias("pair"))
     counts = {True: [0] * _CODES**2, False: [0] * _CODES**2}
-    for r in pairs.groupBy("random", "pair").count().collect():
+    for r in pairs.groupBy("random", "pair").agg(F.sum("n").alias("count")).collect():
         counts[r["random"]][r["pair"]] = r["count"]
     ratios = []
     for a in range(_CODES):

@@ -29,8 +29,6 @@ PRIOR_WORDS = 500.0
 LEAST_PRIOR = 0.5
 #: Tokens that tell toxic texts apart: least number of toxic texts with it, and least z-score.
 MIN_TEXTS, MIN_Z = 3, 3.0
-#: Tokens with a score of their own, at most; the highest z-scores win.
-MAX_TOKENS = 50_000
 #: A segment is a toxic passage if fewer than this many score as high by chance in its text.
 MAX_EXPECTED = 0.05
 
@@ -54,24 +52,27 @@ class Model:
     def segments(self, tokens: list) -> list:
         """All maximal-scoring segments as ``(first token, end token, score)``.
 
-        Segments start and end at tokens with a positive score, so only those are visited.
+        Segments start and end at tokens with a positive score, so only those are visited. Each
+        open segment is linked to the nearest one before it that starts at a lower total; the
+        search for a partner follows these links, which keeps the scan linear.
         """
-        get, total, at, open_ = self.scores.get, 0.0, 0, []
+        get, total, at, open_, lower = self.scores.get, 0.0, 0, [], []
         for i, s in [(i, s) for i, t in enumerate(tokens) if (s := get(t)) is not None]:
             left = total + (i - at) * self.other
             total, at = left + s, i + 1
             if s <= 0:
                 continue
-            new = (i, i + 1, left, total)  # with the running totals before and after it
+            new, k = (i, i + 1, left, total), len(open_) - 1  # with the running totals before and after it
             while True:
-                k = len(open_) - 1
                 while k >= 0 and open_[k][2] >= new[2]:
-                    k -= 1
+                    k = lower[k]
                 if k < 0 or open_[k][3] >= new[3]:
                     open_.append(new)
+                    lower.append(k)
                     break
-                new = (open_[k][0], new[1], open_[k][2], new[3])
-                del open_[k:]
+                new, before = (open_[k][0], new[1], open_[k][2], new[3]), lower[k]
+                del open_[k:], lower[k:]
+                k = before
         return [(a, b, after - before) for a, b, before, after in open_]
 
     def surprise(self, segments: list, n: int) -> float:
@@ -121,7 +122,7 @@ def learn(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     odds = lambda n, total: F.log((F.col(n) + prior) / (total + PRIOR_WORDS - F.col(n) - prior))
     scored = counts.withColumn("score", odds("a", sums["a"]) - odds("b", sums["b"])).withColumn(
         "z", F.col("score") / F.sqrt(1 / (F.col("a") + prior) + 1 / (F.col("b") + prior)))
-    telling = scored.where((F.col("a") >= MIN_TEXTS) & (F.col("z") >= MIN_Z)).orderBy(F.desc("z"), "token").limit(MAX_TOKENS).collect()
+    telling = scored.where((F.col("a") >= MIN_TEXTS) & (F.col("z") >= MIN_Z)).orderBy("token").collect()
     if not telling:
         return Model({}, -1.0, 1.0, 1.0, 0.0, math.log(sums["a"] / sums["b"]))
     scores = {r["token"]: float(r["score"]) for r in telling}
