@@ -27,6 +27,10 @@ _WS = r"[ \t\n\r]*+"
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # From the start or the last match, up to a member whose value is a number.
 _NUMBER_MEMBER = rf'\G((?:[^"]++|{_STRING}(?!{_WS}:{_WS}-?[0-9]))*+{_STRING}{_WS}:{_WS})(-?[0-9][0-9.eE+-]*+)'
+_PLAIN = r'"[^"\\\x00-\x1F]*+"'
+_ENTRY = rf'\{{{_WS}"name"{_WS}:{_WS}{_PLAIN}{_WS},{_WS}"value"{_WS}:{_WS}(?:{_PLAIN}|null){_WS}\}}{_WS}'
+# A whole list of entries with just a name and a string or null, written without escapes.
+_SIMPLE = rf"^{_WS}\[{_WS}(?:{_ENTRY}(?:,{_WS}(?=\{{)|(?=\])))*+\]{_WS}\z"
 # JSON white space: space, tab, line feed, carriage return.
 _JSON_WS = " \t\n\r"
 
@@ -64,6 +68,16 @@ def parse_variant_list(trimmed: Column) -> Column:
     return F.from_json(trimmed, _VARIANT_LIST, _JSON_OPTIONS)
 
 
+def is_simple(text: Column) -> Column:
+    """True for lists that are valid as they stand and need no look at types: most of them."""
+    return F.coalesce(text.rlike(_SIMPLE), F.lit(False))
+
+
+def decoded_simple(text: Column) -> Column:
+    """The ``(name, value)`` list of a text for which ``is_simple`` holds."""
+    return F.from_json(text, _STRING_LIST, _JSON_OPTIONS)
+
+
 def value_text(v: Column, plain: Column, quoted: Column) -> Column:
     """A JSON string's content, another value's JSON text, or null for JSON null or absent.
 

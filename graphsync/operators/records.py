@@ -25,28 +25,31 @@ def validate(raw: DataFrame, kind, keep_parsed: bool = False) -> DataFrame:
     ``properties_text`` (raw), ``timestamp``, ``reason`` and any extra raw columns
     (``delivery_id``, ``ingested_at``) unchanged. The JSON is parsed once per row in a
     first projection and both the checks and the decoding read that result;
-    ``keep_parsed`` also returns it as ``_parsed`` (variant name and value per entry).
+    ``keep_parsed`` also returns it as ``_parsed`` (variant name and value per entry). Without
+    it, lists of plain names and strings, which are most, are read as such.
     """
     k = kind_of(kind)
     extras = [c for c in raw.columns if c not in k.raw_cols]
+    simple = F.lit(False) if keep_parsed else P.is_simple(F.col("properties"))
     parsed = raw.select(
         *[F.col(r).alias(c) for r, c in zip(k.raw_key, k.key)],
         F.col("properties").alias("properties_text"),
         F.col("timestamp").cast("bigint").alias("timestamp"),
         *extras,
-        F.when(F.col("properties").isNotNull(), P.parse_variant_list(P.trim_json(F.col("properties")))).alias("_parsed"),
+        simple.alias("_simple"),
+        F.when(F.col("properties").isNotNull() & ~simple, P.parse_variant_list(P.trim_json(F.col("properties")))).alias("_parsed"),
     )
-    text, pv = F.col("properties_text"), F.col("_parsed")
+    text, pv, simple = F.col("properties_text"), F.col("_parsed"), F.col("_simple")
     reason = (
         F.when(any_null_part(k.key), F.lit("null_key"))
         .when(text.isNull(), F.lit("null_properties"))
-        .when(~P.properties_are_valid(text, pv), F.lit("bad_properties"))
+        .when(~simple & ~P.properties_are_valid(text, pv), F.lit("bad_properties"))
         .when(F.col("timestamp").isNull(), F.lit("bad_timestamp"))
     )
     checked = parsed.withColumn("reason", reason)
     return checked.select(
         *k.key,
-        F.when(F.col("reason").isNull(), P.decoded_properties(text, pv)).alias("properties"),
+        F.when(F.col("reason").isNull(), F.when(simple, P.decoded_simple(text)).otherwise(P.decoded_properties(text, pv))).alias("properties"),
         "properties_text",
         "timestamp",
         "reason",
