@@ -1,11 +1,10 @@
 """Connected components of a graph that grows drop by drop, kept current from what is new.
 
 A component's id is its smallest node key. New edges are first drawn between the components
-that the graph has, so edges within one component fall away. Which ids each of many drops
-replaced is then found for all drops together, by halving: the edges of the earlier half of
-the drops join components for the later half, and both halves go on by themselves, side by
-side. Every edge is in one part only, so each of the log2(drops) steps handles no more edges
-than there are, and no drop needs a run of its own.
+that the graph has, so edges within one component fall away. Which ids each of many
+drops replaced is then found for all drops together: these are split into 8 parts, the edges of the earlier
+parts join components for the later ones, and all parts go on by themselves, side by side. So
+log8(drops) steps with at most 7 copies of an edge do for any number of drops.
 """
 
 from __future__ import annotations
@@ -19,6 +18,8 @@ from graphsync.operators.graph import component_roots
 from graphsync.schema import NODE_KEY
 from graphsync.sources.sinks import exists, list_names, read_text, write_and_read, write_text
 
+#: Bits of the drops' numbers that a step looks at. More of them mean fewer steps, but more copies of each edge.
+BITS = 3
 #: A node key as one value that sorts by label, then name.
 KEY = "struct<label:string,name:string>"
 
@@ -75,19 +76,19 @@ def grow(spark: SparkSession, components: DataFrame, new_nodes: DataFrame, new_e
     nodes = components.unionByName(new_nodes.select("v", F.col("v").alias("root"))).join(last, "root", "left")
     nodes = write_and_read(spark, nodes.select("v", F.coalesce("_to", "root").alias("root")), f"{out_dir}/components")
 
-    # Parts are numbered by the leading bits of the drops in them; each step adds one bit.
+    # Parts are numbered by the leading bits of the drops in them; each step splits them by further bits.
     members = write_and_read(spark, sizes.join(_ends(edges, F.lit(0)), "v"), f"{out_dir}/members")
-    for step, bit in enumerate(reversed(range((len(drops) - 1).bit_length()))):
-        at = F.col("at")
-        earlier, part = F.shiftright(at, bit).bitwiseAND(F.lit(1)) == 0, F.shiftright(at, bit + 1)
-        roots = _roots_in(edges.where(earlier), part)
-        later = _moved(edges.where(~earlier).withColumn("part", part), roots, ["part"]).drop("part")
-        edges = write_and_read(spark, edges.where(earlier).unionByName(later), f"{out_dir}/edges-{step}")
-        # Components of the later half have the sizes of all that the earlier half joins.
-        joined = members.join(roots, ["part", "v"], "left").withColumn("v", F.coalesce("root", "v"))
-        joined = joined.join(members.select("part", "v", F.col("born").alias("first")), ["part", "v"]).groupBy("part", "v").agg(F.sum("size").alias("size"), F.max("first").alias("born"))
-        halves = members.withColumn("part", F.col("part") * 2).unionByName(joined.withColumn("part", F.col("part") * 2 + 1).select(*members.columns))
-        members = write_and_read(spark, halves.join(_ends(edges, F.shiftright(at, bit)), ["part", "v"], "left_semi"), f"{out_dir}/members-{step}")
+    for shift in reversed(range(0, (len(drops) - 1).bit_length(), BITS)):
+        part, last_in_part = F.shiftright("at", shift), F.shiftright("at", shift).bitwiseOR(F.lit(2**BITS - 1))
+        roots = _roots_in(edges.where(part < last_in_part).withColumn("part", F.explode(F.sequence(part + 1, last_in_part))), F.col("part"))
+        roots = write_and_read(spark, roots, f"{out_dir}/roots-{shift}")
+        edges = write_and_read(spark, _moved(edges.withColumn("part", part), roots, ["part"]).drop("part"), f"{out_dir}/edges-{shift}")
+        # Components have the size of all that earlier parts joined by then.
+        split = members.withColumn("part", F.explode(F.sequence(F.col("part") * 2**BITS, F.col("part") * 2**BITS + 2**BITS - 1)))
+        split = split.join(roots, ["part", "v"], "left").withColumn("root", F.coalesce("root", "v"))
+        joined = split.groupBy("part", "root").agg(F.sum("size").alias("size"), F.max(F.when(F.col("v") == F.col("root"), F.col("born"))).alias("born"))
+        joined = joined.withColumnRenamed("root", "v").join(_ends(edges, F.shiftright("at", shift)), ["part", "v"], "left_semi")
+        members = write_and_read(spark, joined, f"{out_dir}/members-{shift}")
 
     groups = members.join(_roots_in(edges, F.col("at")), ["part", "v"]).join(F.broadcast(number.withColumnRenamed("at", "part")), "part")
     after = groups.groupBy("drop", "root").agg(F.sum("size").alias("new_size"))
