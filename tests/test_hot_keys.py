@@ -28,3 +28,32 @@ def test_hot_key_latest_version(spark):
     assert got == want
     plan = latest(validate(df, "node"), "node", valid=F.col("reason").isNull())._jdf.queryExecution().executedPlan().toString()
     assert "partial_max" in plan and "partial_count" in plan
+
+
+def test_a_hub_is_split_over_tasks_when_endpoints_are_joined(spark):
+    """Half of all edges point to one node. Sizes are set low, so that small data counts as skewed."""
+    from graphsync.operators.endpoints import with_endpoint_reason
+
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "40k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    nodes = spark.range(3000).select(F.lit("p").alias("nodelabel"), F.format_string("n%d", "id").alias("nodename"))
+    target = F.when(F.col("id") % 2 == 0, "n0").otherwise(F.format_string("n%d", F.col("id") % 3500))
+    edges = spark.range(0, 40000, 1, 16).select(
+        F.lit("p").alias("nodelabelfrom"), F.format_string("n%d", F.col("id") % 2999).alias("nodenamefrom"), F.lit("p").alias("nodelabelto"),
+        target.alias("nodenameto"), F.sha2(F.col("id").cast("string"), 256).alias("properties"))
+    before = {k: spark.conf.get(k, None) for k in low}
+    try:
+        for k, v in low.items():
+            spark.conf.set(k, v)
+        out = with_endpoint_reason(edges, nodes)
+        found = {r["endpoint_reason"]: r["count"] for r in out.groupBy("endpoint_reason").count().collect()}
+        out.write.format("noop").mode("overwrite").save()
+        rows = out.select("properties", "endpoint_reason")
+        rows.toPandas()
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    missing = sum(1 for i in range(40000) if i % 2 and i % 3500 >= 3000)
+    assert found == {None: 40000 - missing, "missing_target": missing}
+    assert "skew=true" in plan
