@@ -1,12 +1,10 @@
 """Where every delivered row of a load went, per drop.
 
 Row fates come from the load's ``*_rows`` step and key outcomes from its ``*_changes``
-step. Valid rows are counted per (drop, key) and per (key, version) with map-side partial
-aggregation before any join, so a key delivered in a third of all rows never reaches one
-task as raw rows. Of the valid rows
-of a key, one row carrying the winning version takes the key's outcome; the rest are
-``superseded``. When the winning version arrived in several drops, the latest drop
-(highest ``delivery_id``) holds the winning row.
+step. Of the valid rows of a key, one row carrying the winning version takes the key's
+outcome; the rest are ``superseded``. When the winning version arrived in several drops, the
+latest drop (highest ``delivery_id``) holds the winning row. The change set names that drop, so
+rows are only counted per drop and never brought together by key.
 """
 
 from __future__ import annotations
@@ -19,25 +17,11 @@ from graphsync.plans.load import VALID
 
 def drop_outcomes(rows: DataFrame, changes: DataFrame, key, outcome_col: str, entity: str) -> DataFrame:
     """(delivery_id, entity, outcome, n) for one entity kind of a load."""
-    key = list(key)
-    bad = rows.where(F.col("fate") != VALID).groupBy("delivery_id", F.col("fate").alias("outcome")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    valid = rows.where(F.col("fate") == VALID)
-    per_drop = valid.groupBy("delivery_id", *key).agg(F.count(F.lit(1)).alias("rows"))
-    winners = changes.select(*key, F.col(outcome_col).alias("outcome"), "new_ts", "new_text")
-    versions = valid.groupBy(*key, "timestamp", "properties_text").agg(F.max("delivery_id").alias("last_drop"))
-    won_in = (
-        versions.join(winners, key, "inner")
-        .where((F.col("timestamp") == F.col("new_ts")) & (F.col("properties_text") == F.col("new_text")))
-        .select(*key, F.col("last_drop").alias("win_drop"))
-    )
-    w = per_drop.join(won_in, key, "left").join(winners.select(*key, "outcome"), key, "left")
-    is_win = F.col("delivery_id") == F.col("win_drop")
-    won = w.where(is_win).groupBy("delivery_id", "outcome").agg(F.count(F.lit(1)).alias("n"))
-    sup = w.groupBy("delivery_id").agg(
-        F.sum(F.when(is_win, F.col("rows") - 1).otherwise(F.col("rows"))).alias("n")
-    ).select("delivery_id", F.lit("superseded").alias("outcome"), "n")
+    fates = rows.groupBy("delivery_id", F.col("fate").alias("outcome")).agg(F.count(F.lit(1)).alias("n"))
+    bad = fates.where(F.col("outcome") != VALID)
+    won = changes.groupBy(F.col("last_drop").alias("delivery_id"), F.col(outcome_col).alias("outcome")).agg(F.count(F.lit(1)).alias("n"))
+    lost = fates.where(F.col("outcome") == VALID).unionByName(won.withColumn("n", -F.col("n")))
+    sup = lost.groupBy("delivery_id").agg(F.sum("n").alias("n")).select("delivery_id", F.lit("superseded").alias("outcome"), "n")
     out = bad.unionByName(won).unionByName(sup)
     return out.where(F.col("n") > 0).select(
         "delivery_id", F.lit(entity).alias("entity"), "outcome", F.col("n").cast("bigint").alias("n")

@@ -17,9 +17,13 @@ from graphsync.schema import EDGE, EDGE_KEY, NODE, NODE_KEY
 MISSING_ENDPOINT = "missing_endpoint"
 
 
+def _drop_of(records: DataFrame) -> list:
+    return [c for c in records.columns if c == "last_drop"]
+
+
 def node_changes(latest_nodes: DataFrame, stored_nodes: DataFrame) -> DataFrame:
     """Classified node records: key, action, nodeId (stored id, new id for creates),
-    old/new properties and timestamps, versions."""
+    old/new properties and timestamps, versions, and ``last_drop`` if the records have it."""
     c = classify(latest_nodes, stored_nodes, NODE)
     return c.select(
         *NODE_KEY,
@@ -31,6 +35,7 @@ def node_changes(latest_nodes: DataFrame, stored_nodes: DataFrame) -> DataFrame:
         F.col("timestamp").alias("new_ts"),
         F.col("properties_text").alias("new_text"),
         "versions",
+        *_drop_of(c),
     )
 
 
@@ -66,7 +71,7 @@ def edge_changes(latest_edges: DataFrame, stored_edges: DataFrame, node_table: D
 
     Columns: key, action, outcome (``missing_endpoint`` for creates lacking an endpoint in
     ``node_table``, else the action), edgeId, nodeIdFrom, nodeIdTo, old/new properties and
-    timestamps, versions.
+    timestamps, versions, and ``last_drop`` if the records have it.
     """
     c = classify(latest_edges, stored_edges, EDGE)
     base = c.select(
@@ -81,6 +86,7 @@ def edge_changes(latest_edges: DataFrame, stored_edges: DataFrame, node_table: D
         F.col("timestamp").alias("new_ts"),
         F.col("properties_text").alias("new_text"),
         "versions",
+        *_drop_of(c),
     )
     creates = resolve_endpoints(
         base.where(F.col("action") == CREATE).drop("nodeIdFrom", "nodeIdTo"), node_table
@@ -99,6 +105,7 @@ def edge_changes(latest_edges: DataFrame, stored_edges: DataFrame, node_table: D
         "new_ts",
         "new_text",
         "versions",
+        *_drop_of(base),
     )
     others = base.where(F.col("action") != CREATE).withColumn("outcome", F.col("action"))
     return others.unionByName(creates)

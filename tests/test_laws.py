@@ -32,6 +32,8 @@ def test_load_laws(spark, data_dir, scratch):
     per_drop = {r[0]: r[1] for r in acc.groupBy("delivery_id").agg(F.sum("n")).collect()}
     assert per_drop == {r[0]: r[1] for r in nd.groupBy("delivery_id").count().collect()}
 
+    assert "Join" not in acc._jdf.queryExecution().executedPlan().toString()  # rows are counted, not brought together by key
+
     # Row order and partitioning do not change the outcome.
     again = L.load_graph(spark, nd.repartition(3, "nodename").orderBy(F.rand(7)), ed.repartition(5),
                          gn.repartition(2), ge, f"{scratch}/b")
