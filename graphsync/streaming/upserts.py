@@ -9,26 +9,32 @@ Without a stored table to start from, ``current_nodes`` applies the change log t
 the result does not depend on arrival order, batch boundaries or restarts because the
 maximum is order-free.
 
-Edges. An edge row counts once both endpoints have appeared among node rows. Edge rows are
-joined with the stream of new node keys, once for each endpoint, and so wait in the state
-store under the endpoint they lack; those that find both at once are never stored. A
-micro-batch thus costs what arrived and what it releases. Released rows are validated (rejects
+Edges. An edge row counts once both endpoints have appeared among node rows. The keys of new
+node files are logged first, and every micro-batch of edge rows is joined with that log: most
+rows find both endpoints there and never wait. The others are set aside. Once nodes land after
+them, a second stream joins them with the new node keys, once for each endpoint, and so keeps
+them in the state store under the endpoint they lack. Released rows are validated (rejects
 quarantined) and reduced to the latest version per key in the change log.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphsync.functions.properties import canonical
 from graphsync.operators.records import latest, rejects, validate
 from graphsync.plans.merge import apply_edge_changes, apply_node_changes, edge_changes, node_changes
-from graphsync.schema import EDGE, EDGE_KEY, NODE, NODE_KEY, RAW_EDGE_COLS
+from graphsync.schema import EDGE, EDGE_KEY, NODE, NODE_KEY, RAW_EDGE_COLS, RAW_NODE_COLS, RAW_NODE_KEY
 from graphsync.sources import buckets
-from graphsync.streaming.sources import commit_batch, committed
+from graphsync.sources.sinks import completed_attempt, exists
+from graphsync.streaming.sources import commit_batch, committed, committed_ids, file_stream
 
 LATEST_FIELDS = ("timestamp", "properties_text", "properties")
+#: Where released edge rows are committed: those that found their endpoints at once, and those that waited.
+_AT_ONCE, _WAITED = "", "late_"
 
 
 def latest_schema(key):
@@ -53,7 +59,7 @@ def run_node_stream(spark: SparkSession, node_stream: DataFrame, state_dir: str,
     table = f"{state_dir}/node_table"
     if stored_nodes is not None and buckets.last_version(spark, table) is None:
         buckets.create(spark, stored_nodes, NODE_KEY, table)
-    checked = validate(node_stream, NODE)
+    checked = validate(node_stream.select(*RAW_NODE_COLS), NODE)
     quarantine = (
         rejects(node_stream, NODE).writeStream.format("parquet")
         .option("path", f"{state_dir}/quarantine")
@@ -77,9 +83,9 @@ def run_node_stream(spark: SparkSession, node_stream: DataFrame, state_dir: str,
     quarantine.awaitTermination()
 
 
-def latest_from_log(spark: SparkSession, folder: str, key) -> DataFrame:
-    """The latest version per key over all committed batches of a change log."""
-    log = committed(spark, folder, latest_schema(key))
+def latest_from_log(spark: SparkSession, folders, key) -> DataFrame:
+    """The latest version per key over all committed batches of one or more change logs."""
+    log = reduce(DataFrame.unionByName, (committed(spark, folder, latest_schema(key)) for folder in folders))
     return log.groupBy(*key).agg(F.max(F.struct(*LATEST_FIELDS)).alias("w"), F.max("versions").alias("versions")).select(
         *key, *[F.col(f"w.{c}").alias(c) for c in LATEST_FIELDS], "versions"
     )
@@ -87,7 +93,7 @@ def latest_from_log(spark: SparkSession, folder: str, key) -> DataFrame:
 
 def current_nodes(spark: SparkSession, stored_nodes: DataFrame, state_dir: str) -> DataFrame:
     """The node table: stored nodes with the streamed latest versions applied."""
-    lat = latest_from_log(spark, f"{state_dir}/node_changes", NODE_KEY)
+    lat = latest_from_log(spark, [f"{state_dir}/node_changes"], NODE_KEY)
     return apply_node_changes(stored_nodes, node_changes(lat, stored_nodes))
 
 
@@ -116,31 +122,71 @@ def _held_until_delivered(edge_stream: DataFrame, node_stream: DataFrame) -> Dat
     return out.select(*edge_stream.columns)
 
 
+def _run(stream: DataFrame, commit, state_dir: str, name: str):
+    return (stream.writeStream.foreachBatch(commit).option("checkpointLocation", f"{state_dir}/checkpoints/{name}")
+            .trigger(availableNow=True).start())
+
+
+def _commit_released(spark: SparkSession, released: DataFrame, state_dir: str, part: str, batch_id: int) -> None:
+    """Quarantine the rejects of released rows and log the latest version of each key."""
+    commit_batch(spark, rejects(released, EDGE), f"{state_dir}/{part}edge_quarantine", batch_id)
+    found = latest(validate(released.select(*RAW_EDGE_COLS), EDGE), EDGE, valid=F.col("reason").isNull())
+    commit_batch(spark, found.drop("superseded"), f"{state_dir}/{part}edge_changes", batch_id)
+
+
+def _split(edges: DataFrame, keys: DataFrame, through: int) -> DataFrame:
+    """Edge rows with ``held``: whether an endpoint is not among the node keys logged ``through`` a batch."""
+    out = edges
+    for side in ("from", "to"):
+        ends = [f"nodelabel{side}", f"nodename{side}"]
+        out = out.join(keys.toDF(*ends).withColumn(f"_{side}", F.lit(True)), ends, "left")
+    held = F.col("_from").isNull() | F.col("_to").isNull()
+    return out.select(*edges.columns, F.lit(through).alias("through"), held.alias("held"))
+
+
+def _waited_for(spark: SparkSession, arrived: str, through: int) -> bool:
+    """True if nodes have landed after edge rows that lacked an endpoint."""
+    folders = [f"{completed_attempt(spark, f'{arrived}/batch={i}')}/held=true" for i in committed_ids(spark, arrived)]
+    folders = [folder for folder in folders if exists(spark, folder)]
+    return bool(folders) and not spark.read.schema("through int").parquet(*folders).where(F.col("through") < through).isEmpty()
+
+
 def run_edge_stream(spark: SparkSession, node_stream: DataFrame, edge_stream: DataFrame, state_dir: str) -> None:
     """Process every available node and edge file; release edges whose endpoints arrived."""
+    rows = edge_stream.select(*RAW_EDGE_COLS, "delivery_id")
+    keys_log, arrived = f"{state_dir}/node_keys", f"{state_dir}/arrived_edges"
+
+    def log_keys(batch: DataFrame, batch_id: int) -> None:
+        commit_batch(batch.sparkSession, batch.distinct(), keys_log, batch_id)
+
+    new_keys = node_stream.select(*RAW_NODE_KEY).where("nodelabel IS NOT NULL AND nodename IS NOT NULL")
+    _run(new_keys, log_keys, state_dir, "node_keys").awaitTermination()
+    through = max(committed_ids(spark, keys_log), default=-1)
+
     def commit(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        released = commit_batch(s, validate(batch, EDGE), f"{state_dir}/released", batch_id)
-        bad = released.where(F.col("reason").isNotNull()).select(
-            *[F.col(c).alias(r) for r, c in zip(EDGE.raw_key, EDGE.key)],
-            F.col("properties_text").alias("properties"), "timestamp", "delivery_id", "reason")
-        commit_batch(s, bad, f"{state_dir}/edge_quarantine", batch_id)
-        commit_batch(s, latest(released, EDGE, valid=F.col("reason").isNull()).drop("superseded"), f"{state_dir}/edge_changes", batch_id)
-
-    edges = (
-        _held_until_delivered(edge_stream.select(*RAW_EDGE_COLS, "delivery_id", "ingested_at"), node_stream)
-        .writeStream.foreachBatch(commit)
-        .option("checkpointLocation", f"{state_dir}/checkpoints/edges")
-        .trigger(availableNow=True).start()
-    )
+        keys = committed(s, keys_log, new_keys.schema).select(*RAW_NODE_KEY).distinct()
+        split = commit_batch(s, _split(batch, keys, through), arrived, batch_id, ["held"])
+        _commit_released(s, split.where("NOT held").select(*rows.columns), state_dir, _AT_ONCE, batch_id)
+
+    def commit_waited(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        released = commit_batch(s, batch, f"{state_dir}/released", batch_id)
+        _commit_released(s, released, state_dir, _WAITED, batch_id)
+
+    edges = _run(rows, commit, state_dir, "edges")
     run_node_stream(spark, node_stream, state_dir)  # edges to create need the node table
     edges.awaitTermination()
+    if _waited_for(spark, arrived, through):
+        held = file_stream(spark, f"{arrived}/batch=*/attempt-*/held=true/*.parquet", rows.schema)
+        keys = file_stream(spark, f"{keys_log}/batch=*/attempt-*/*.parquet", new_keys.schema)
+        _run(_held_until_delivered(held, keys), commit_waited, state_dir, "held_edges").awaitTermination()
 
 
 def current_edges(spark: SparkSession, stored_nodes: DataFrame, stored_edges: DataFrame, state_dir: str) -> DataFrame:
     """The edge table: stored edges with released latest versions applied; creates need both
     endpoints in the node table that the streamed node versions produce."""
     node_table = current_nodes(spark, stored_nodes, state_dir)
-    lat = latest_from_log(spark, f"{state_dir}/edge_changes", EDGE_KEY)
+    lat = latest_from_log(spark, [f"{state_dir}/{part}edge_changes" for part in (_AT_ONCE, _WAITED)], EDGE_KEY)
     return apply_edge_changes(stored_edges, edge_changes(lat, stored_edges, node_table))
 
