@@ -111,3 +111,11 @@ def test_a_later_run_finds_rows_that_landed_for_loaded_drops(spark, data_dir, sc
 def test_late_rows_need_a_loaded_store(spark, data_dir, scratch):
     with pytest.raises(ValueError):
         H.load_late_rows(spark, *(t(spark, f"{data_dir}/odd") for t in (tables.node_deliveries, tables.edge_deliveries)), scratch)
+
+
+def test_versions_of_one_load_need_no_shuffle(spark, data_dir, scratch):
+    """A load stores when its versions ended, and texts meet by key instead of the lists made from them."""
+    _load(spark, f"{data_dir}/sf0.001", scratch)
+    for kind in (NODE, EDGE):
+        assert "Exchange" not in H.versions(spark, scratch, kind)._jdf.queryExecution().executedPlan().toString()
+        assert "properties" not in spark.read.parquet(f"{H._runs(spark, scratch)[0].path}/{kind.name}_records").columns
