@@ -9,7 +9,7 @@ from graphsync.functions.properties import canonical
 from graphsync.plans import load as L
 from graphsync.schema import EDGE_KEY, NODE_KEY
 from graphsync.sources import tables
-from graphsync.sources.sinks import write_table
+from graphsync.sources.sinks import exists, write_table
 from graphsync.streaming import counts, feed, upserts
 from graphsync.streaming.sources import file_stream
 
@@ -85,6 +85,36 @@ def test_only_edges_that_lack_an_endpoint_are_held(spark, data_dir, scratch):
     assert run()[1] == complete.count()
 
 
+def test_edges_wait_only_if_nodes_land_after_them(spark, data_dir, scratch):
+    """Two runs, the second with nodes that edges of the first wait for. Rows with both endpoints never reach the state store."""
+    base = f"{data_dir}/sf0.001"
+    nd, ed = tables.node_deliveries(spark, base), tables.edge_deliveries(spark, base)
+    gn, ge = tables.graph_nodes(spark, base), tables.graph_edges(spark, base)
+    late = F.crc32("nodename") % 3 == 0
+    state = f"{scratch}/state"
+
+    def run():
+        upserts.run_edge_stream(spark, *(file_stream(spark, f"{scratch}/{t}/*", df.schema, 1) for t, df in (("n", nd), ("e", ed))), state)
+        return exists(spark, f"{state}/checkpoints/held_edges")
+
+    write_table(nd.where(~late), f"{scratch}/n/1")
+    write_table(ed.where("delivery_id % 3 = 0"), f"{scratch}/e/1")
+    assert not run()
+    write_table(nd.where(late | late.isNull()), f"{scratch}/n/2")
+    write_table(ed.where("delivery_id % 3 != 0"), f"{scratch}/e/2")
+    assert run()
+    want = L.load_graph(spark, nd, ed, gn, ge, f"{scratch}/batch").edges
+    got = upserts.canonical_table(upserts.current_edges(spark, gn, ge, state), EDGE_KEY)
+    assert _canon_rows(got, EDGE_KEY) == _canon_rows(upserts.canonical_table(want, EDGE_KEY), EDGE_KEY)
+
+
+def test_the_feed_compares_versions_without_python(spark, data_dir):
+    gn = tables.graph_nodes(spark, f"{data_dir}/sf0.001").limit(5)
+    rows = gn.select(*NODE_KEY, F.lit(1).cast("bigint").alias("timestamp"), F.lit("[]").alias("properties_text"))
+    before = gn.select(*NODE_KEY, "timestamp", F.lit(None).cast("string").alias("properties_text"), F.lit("[]").alias("canonical_json"))
+    assert "Python" not in feed._applied(rows, before)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_stream_counts_match_batch_counts(spark, data_dir, scratch):
     base = f"{data_dir}/sf0.001"
     nd, ed = tables.node_deliveries(spark, base), tables.edge_deliveries(spark, base)
