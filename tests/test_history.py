@@ -1,13 +1,17 @@
 """The graph that keeps every version: loads in parts, reads as of a drop, and drops taken back."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from graphsync.jobs import history as jobs
 from graphsync.jobs import reference_sql
 from graphsync.plans import history as H
+from graphsync.plans import retract as R
 from graphsync.schema import EDGE, NODE
 from graphsync.sources import tables
+from graphsync.sources.sinks import write_and_read
 from tests.compare import diff, duck, duck_rows, spark_rows
 
 
@@ -57,6 +61,36 @@ def test_retracted_drops_leave_the_graph_of_all_others(spark, data_dir, scratch)
         assert created.join(nodes, created[end] == nodes["nodeId"], "left_anti").isEmpty()
 
 
+def _small(spark):
+    """Node a is stored under two ids; b comes with drops 1 and 3, an edge from a to b with drop 1, one back with drop 2."""
+    props = '[{"name": "p", "value": "%s"}]'
+    raw = "properties string, timestamp bigint, delivery_id bigint"
+    nodes = spark.createDataFrame([("L", "b", props % "x", 5, 1), ("L", "b", props % "x", 6, 3)], f"nodelabel string, nodename string, {raw}")
+    edges = spark.createDataFrame([("L", *ends, "E", props % "y", 5, drop) for ends, drop in ((("a", "L", "b"), 1), (("b", "L", "a"), 2))],
+                                  f"nodelabelfrom string, nodenamefrom string, nodelabelto string, nodenameto string, edgelabelto string, {raw}")
+    stored = [spark.createDataFrame([(i, "L", "a", None, 1) for i in ("n1", "n2")], NODE.stored_schema), spark.createDataFrame([], EDGE.stored_schema)]
+    return nodes, edges, *stored
+
+
+def test_retracting_keeps_stored_ids_and_has_each_edge_once(spark, scratch):
+    nodes, edges = R.retract(spark, *_small(spark), F.col("delivery_id") == 1, scratch)
+    assert [(r["nodeName"], r["change"], r["timestamp"]) for r in nodes.collect()] == [("b", "restore", 6)]
+    assert [(r["nodeNameFrom"], r["change"]) for r in edges.collect()] == [("a", "remove")]
+    ids = {r["nodeId"]: r["nodeName"] for r in spark.read.parquet(f"{scratch}/nodes").collect()}
+    assert sorted(ids.values()) == ["a", "a", "b"] and {"n1", "n2"} < ids.keys()
+    assert [(ids[r["nodeIdFrom"]], r["nodeIdTo"]) for r in spark.read.parquet(f"{scratch}/edges").collect()] == [("b", "n1")]
+
+
+def test_retracting_moves_each_text_once(spark, scratch):
+    nodes, edges, stored_nodes, stored_edges = _small(spark)
+    retracted = F.col("delivery_id") == 1
+    ready = write_and_read(spark, R.node_states(nodes, stored_nodes, retracted), scratch)
+    states = R.edge_states(edges, stored_edges, ready, retracted)
+    plan = states._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)", plan)
+    assert len([columns for columns in moved if "properties_text" in columns]) == 1
+
+
 def _changes(con, base, late):
     """Versions that differ between the SQL's history without the late rows and the one with them."""
     sql, columns = reference_sql("graph_history"), ["entity", *NODE.key, *EDGE.key, "valid_from", "valid_to", "properties", "timestamp"]
