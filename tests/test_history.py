@@ -81,14 +81,27 @@ def test_retracting_keeps_stored_ids_and_has_each_edge_once(spark, scratch):
     assert [(ids[r["nodeIdFrom"]], r["nodeIdTo"]) for r in spark.read.parquet(f"{scratch}/edges").collect()] == [("b", "n1")]
 
 
+def _moving_texts(spark, rows):
+    """How many shuffles in the plan of ``rows`` carry property texts."""
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)", rows._jdf.queryExecution().explainString(mode))
+    return len([columns for columns in moved if "properties_text" in columns])
+
+
+def test_loading_moves_each_text_once(spark):
+    nodes, edges, _, stored_edges = _small(spark)
+    records = H.drop_records(edges, EDGE)
+    ready = H.drop_records(nodes, NODE).select(*NODE.key, F.col("delivery_id").alias("ready"))
+    assert _moving_texts(spark, records) == 0
+    assert _moving_texts(spark, H._followed(H.starting(stored_edges, EDGE), records, EDGE, H._ends(records, ready))) == 1
+
+
 def test_retracting_moves_each_text_once(spark, scratch):
     nodes, edges, stored_nodes, stored_edges = _small(spark)
     retracted = F.col("delivery_id") == 1
     ready = write_and_read(spark, R.node_states(nodes, stored_nodes, retracted), scratch)
     states = R.edge_states(edges, stored_edges, ready, retracted)
-    plan = states._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
-    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)", plan)
-    assert len([columns for columns in moved if "properties_text" in columns]) == 1
+    assert _moving_texts(spark, states) == 1
 
 
 def _changes(con, base, late):
