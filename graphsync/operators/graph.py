@@ -124,10 +124,11 @@ def undirected_pairs(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return e.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
-def component_roots(pairs: DataFrame) -> DataFrame:
+def component_roots(pairs: DataFrame, within: tuple = ()) -> DataFrame:
     """The smallest member ``root`` of the component of every vertex ``v`` of an edge list.
 
-    ``pairs`` has the columns ``(v, u)`` of any orderable type. Alternating large-star /
+    ``pairs`` has the columns ``(v, u)`` of any orderable type. Rows that differ in the columns
+    ``within`` belong to different graphs, each with roots of its own. Alternating large-star /
     small-star rounds (Kiveris et al., "Connected Components in MapReduce and Beyond",
     SoCC 2014), each two grouped aggregations and joins. The pair table is checkpointed
     every round, which cuts lineage and survives lost executors. Rounds go on until one
@@ -135,31 +136,31 @@ def component_roots(pairs: DataFrame) -> DataFrame:
     aggregation. Roots themselves are returned too; self-loops and nulls are ignored.
     """
     cur = pairs.where(F.col("v") != F.col("u")).select(
-        F.greatest("v", "u").alias("v"), F.least("v", "u").alias("u")).distinct().checkpoint()
+        *within, F.greatest("v", "u").alias("v"), F.least("v", "u").alias("u")).distinct().checkpoint()
     before = None
     while True:
         # Large star: link every larger neighbour of x to the smallest of x's neighbours and x.
-        both = cur.select(F.col("u").alias("x"), F.col("v").alias("y")).unionByName(
-            cur.select(F.col("v").alias("x"), F.col("u").alias("y"))
+        both = cur.select(*within, F.col("u").alias("x"), F.col("v").alias("y")).unionByName(
+            cur.select(*within, F.col("v").alias("x"), F.col("u").alias("y"))
         )
-        m = both.groupBy("x").agg(F.min("y").alias("m"))
+        m = both.groupBy(*within, "x").agg(F.min("y").alias("m"))
         large = (
-            both.join(m, "x")
+            both.join(m, [*within, "x"])
             .where(F.col("y") > F.col("x"))
-            .select(F.col("y").alias("v"), F.least("m", "x").alias("u"))
+            .select(*within, F.col("y").alias("v"), F.least("m", "x").alias("u"))
         )
         large = large.where(F.col("v") != F.col("u")).distinct()
         # Small star: link v and its smaller neighbours to the smallest of them.
-        sm = large.groupBy("v").agg(F.min("u").alias("m"))
-        small_a = large.join(sm, "v").select(F.col("u").alias("v"), F.col("m").alias("u"))
-        small_b = sm.select(F.col("v"), F.col("m").alias("u"))
+        sm = large.groupBy(*within, "v").agg(F.min("u").alias("m"))
+        small_a = large.join(sm, [*within, "v"]).select(*within, F.col("u").alias("v"), F.col("m").alias("u"))
+        small_b = sm.select(*within, F.col("v"), F.col("m").alias("u"))
         cur = small_a.unionByName(small_b).where(F.col("v") != F.col("u")).distinct().checkpoint()
-        after = cur.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("v", "u")), F.bit_xor(F.xxhash64("u", "v", "u"))).first()
+        after = cur.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*within, "v", "u")), F.bit_xor(F.xxhash64("u", "v", "u", *within))).first()
         if after == before:
             break
         before = after
-    roots = cur.groupBy("v").agg(F.min("u").alias("root"))
-    return roots.unionByName(roots.select(F.col("root").alias("v"), "root").distinct())
+    roots = cur.groupBy(*within, "v").agg(F.min("u").alias("root"))
+    return roots.unionByName(roots.select(*within, F.col("root").alias("v"), "root").distinct())
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

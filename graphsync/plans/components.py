@@ -5,6 +5,9 @@ that the graph has, so edges within one component fall away. Which ids each of m
 drops replaced is then found for all drops together: these are split into 8 parts, the edges of the earlier
 parts join components for the later ones, and all parts go on by themselves, side by side. So
 log8(drops) steps with at most 7 copies of an edge do for any number of drops.
+
+Between reading and writing, components go by numbers that sort like their keys: these take
+less room in shuffles than two texts, and their minimum needs no sorting.
 """
 
 from __future__ import annotations
@@ -38,21 +41,34 @@ class Components:
     changes: DataFrame
 
 
+def _distinct(edges: DataFrame) -> DataFrame:
+    """Each edge ``(x, y)`` once, in one direction, ``at`` its first drop; those from a component to itself fall away."""
+    others = [c for c in edges.columns if c not in ("x", "y", "at")]
+    return edges.where("x != y").groupBy(*others, F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y")).agg(F.min("at").alias("at"))
+
+
 def _moved(edges: DataFrame, roots: DataFrame, on: list) -> DataFrame:
     """Edges ``(x, y)`` between the roots of their ends; those within one component fall away.
     ``roots`` has ``v`` and ``root``, and the other columns of ``on``."""
     for end in ("x", "y"):
         edges = edges.join(roots.withColumnsRenamed({"v": end, "root": "_to"}), [*on, end], "left").withColumn(end, F.coalesce("_to", end)).drop("_to")
-    edges = edges.where("x != y")
-    others = [c for c in edges.columns if c not in ("x", "y", "at")]
-    return edges.groupBy(*others, F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y")).agg(F.min("at").alias("at"))
+    return _distinct(edges)
 
 
 def _roots_in(edges: DataFrame, part: Column) -> DataFrame:
     """``part``, ``v`` and ``root`` for the ends of ``edges``, each part by itself."""
-    tagged = lambda end: F.struct(part.alias("part"), F.col(end).alias("key"))
-    found = component_roots(edges.select(tagged("x").alias("v"), tagged("y").alias("u")))
-    return found.select("v.part", F.col("v.key").alias("v"), F.col("root.key").alias("root"))
+    return component_roots(edges.select(part.alias("part"), F.col("x").alias("v"), F.col("y").alias("u")), ("part",))
+
+
+def _numbered(keys: DataFrame, path: str) -> DataFrame:
+    """Each ``key`` once with a ``number``; numbers sort like the keys."""
+    rows = keys.distinct().orderBy("key").withColumn("number", F.monotonically_increasing_id())
+    return write_and_read(keys.sparkSession, rows, path)
+
+
+def _replaced(rows: DataFrame, column: str, by: DataFrame) -> DataFrame:
+    """``rows`` with the values of ``column`` looked up in the first column of ``by`` and replaced by the second; others fall away."""
+    return rows.join(by.toDF(column, "_to"), column).withColumn(column, F.col("_to")).drop("_to")
 
 
 def grow(spark: SparkSession, components: DataFrame, new_nodes: DataFrame, new_edges: DataFrame, out_dir: str) -> Components:
@@ -63,37 +79,48 @@ def grow(spark: SparkSession, components: DataFrame, new_nodes: DataFrame, new_e
     ends are there. All three may be empty.
     """
     drops = [r[0] for r in new_edges.select("drop").distinct().orderBy("drop").collect()]
+    here = components.withColumn("born", F.lit(None).cast("bigint")).unionByName(new_nodes.select("v", F.col("v").alias("root"), F.col("drop").alias("born")))
     if not drops:
-        here = components.unionByName(new_nodes.select("v", F.col("v").alias("root")))
         none = spark.createDataFrame([], f"drop bigint, old {KEY}, new {KEY}, old_size bigint, new_size bigint")
-        return Components(write_and_read(spark, here, f"{out_dir}/components"), none)
-    number = spark.createDataFrame(list(enumerate(drops)), "at int, drop bigint")
-    edges = write_and_read(spark, _moved(new_edges.join(F.broadcast(number), "drop").drop("drop"), components, []), f"{out_dir}/joining")
-
-    sizes = components.groupBy(F.col("root").alias("v")).agg(F.count(F.lit(1)).alias("size")).withColumn("born", F.lit(None).cast("bigint"))
-    sizes = sizes.unionByName(new_nodes.select("v", F.lit(1).cast("bigint").alias("size"), F.col("drop").alias("born")))
-    last = _roots_in(edges, F.lit(0)).select(F.col("v").alias("root"), F.col("root").alias("_to"))
-    nodes = components.unionByName(new_nodes.select("v", F.col("v").alias("root"))).join(last, "root", "left")
-    nodes = write_and_read(spark, nodes.select("v", F.coalesce("_to", "root").alias("root")), f"{out_dir}/components")
+        return Components(write_and_read(spark, here.drop("born"), f"{out_dir}/components"), none)
+    at_drop = spark.createDataFrame(list(enumerate(drops)), "at int, drop bigint")
+    numbers = _numbered(here.select(F.col("root").alias("key")), f"{out_dir}/numbers")
+    keys = numbers.select("number", "key")
+    here = write_and_read(spark, _replaced(here, "root", numbers), f"{out_dir}/numbered")
+    edges = new_edges.join(F.broadcast(at_drop), "drop").drop("drop")
+    for end in ("x", "y"):
+        edges = _replaced(edges, end, here.select("v", "root"))
+    edges = write_and_read(spark, _distinct(edges), f"{out_dir}/joining")
 
     # Parts are numbered by the leading bits of the drops in them; each step splits them by further bits.
+    sizes = here.groupBy(F.col("root").alias("v")).agg(F.count(F.lit(1)).alias("size"), F.max("born").alias("born"))
     members = write_and_read(spark, sizes.join(_ends(edges, F.lit(0)), "v"), f"{out_dir}/members")
-    for shift in reversed(range(0, (len(drops) - 1).bit_length(), BITS)):
-        part, last_in_part = F.shiftright("at", shift), F.shiftright("at", shift).bitwiseOR(F.lit(2**BITS - 1))
-        roots = _roots_in(edges.where(part < last_in_part).withColumn("part", F.explode(F.sequence(part + 1, last_in_part))), F.col("part"))
+    nodes = None
+    for shift in reversed(range(0, max(1, (len(drops) - 1).bit_length()), BITS)):
+        part, last_part = F.shiftright("at", shift), (len(drops) - 1) >> shift
+        # The first step has one part more, after all drops.
+        until = F.lit(last_part + 1) if nodes is None else F.least(part.bitwiseOR(F.lit(2**BITS - 1)), F.lit(last_part))
+        roots = _roots_in(edges.where(part < until).withColumn("part", F.explode(F.sequence(part + 1, until))), F.col("part"))
         roots = write_and_read(spark, roots, f"{out_dir}/roots-{shift}")
+        if nodes is None:
+            final = roots.where(F.col("part") == last_part + 1).select(F.col("v").alias("root"), F.col("root").alias("_to"))
+            nodes = here.join(final, "root", "left").select("v", F.coalesce("_to", "root").alias("root"))
+            nodes = write_and_read(spark, _replaced(nodes, "root", keys), f"{out_dir}/components")
         edges = write_and_read(spark, _moved(edges.withColumn("part", part), roots, ["part"]).drop("part"), f"{out_dir}/edges-{shift}")
         # Components have the size of all that earlier parts joined by then.
-        split = members.withColumn("part", F.explode(F.sequence(F.col("part") * 2**BITS, F.col("part") * 2**BITS + 2**BITS - 1)))
+        first = F.col("part") * 2**BITS
+        split = members.withColumn("part", F.explode(F.sequence(first, F.least(first + 2**BITS - 1, F.lit(last_part)))))
         split = split.join(roots, ["part", "v"], "left").withColumn("root", F.coalesce("root", "v"))
         joined = split.groupBy("part", "root").agg(F.sum("size").alias("size"), F.max(F.when(F.col("v") == F.col("root"), F.col("born"))).alias("born"))
         joined = joined.withColumnRenamed("root", "v").join(_ends(edges, F.shiftright("at", shift)), ["part", "v"], "left_semi")
         members = write_and_read(spark, joined, f"{out_dir}/members-{shift}")
 
-    groups = members.join(_roots_in(edges, F.col("at")), ["part", "v"]).join(F.broadcast(number.withColumnRenamed("at", "part")), "part")
+    groups = members.join(_roots_in(edges, F.col("at")), ["part", "v"]).join(F.broadcast(at_drop.withColumnRenamed("at", "part")), "part")
     after = groups.groupBy("drop", "root").agg(F.sum("size").alias("new_size"))
     old = groups.where("v != root AND (born IS NULL OR born < drop)")
     changes = old.join(after, ["drop", "root"]).select("drop", F.col("v").alias("old"), F.col("root").alias("new"), F.col("size").alias("old_size"), "new_size")
+    for column in ("old", "new"):
+        changes = _replaced(changes, column, keys)
     return Components(nodes, write_and_read(spark, changes, f"{out_dir}/changes"))
 
 
@@ -102,13 +129,17 @@ def _ends(edges: DataFrame, part: Column) -> DataFrame:
     return edges.select(part.alias("part"), F.explode(F.array("x", "y")).alias("v")).distinct()
 
 
-def starting(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def starting(nodes: DataFrame, edges: DataFrame, out_dir: str) -> DataFrame:
     """``v`` and ``root`` of all nodes of a graph; edges without both ends there don't count."""
-    keys = nodes.select(node_key().alias("v"))
-    pairs = edges.select(node_key("From").alias("x"), node_key("To").alias("y"))
-    for end in ("x", "y"):
-        pairs = pairs.join(keys.withColumnRenamed("v", end), end, "left_semi")
-    return keys.join(component_roots(pairs.toDF("v", "u")), "v", "left").withColumn("root", F.coalesce("root", "v"))
+    nodes = nodes.select(node_key().alias("v"))
+    numbers = _numbered(nodes.select(F.col("v").alias("key")), f"{out_dir}/starting_numbers")
+    pairs = edges.select(node_key("From").alias("v"), node_key("To").alias("u"))
+    for end in ("v", "u"):
+        pairs = _replaced(pairs, end, numbers)
+    roots = component_roots(pairs)
+    for column in ("v", "root"):
+        roots = _replaced(roots, column, numbers.select("number", "key"))
+    return nodes.join(roots, "v", "left").withColumn("root", F.coalesce("root", "v"))
 
 
 def last(spark: SparkSession, store_dir: str) -> tuple[int, DataFrame | None]:

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from graphsync.jobs import history as jobs
+from graphsync.operators.graph import component_roots
 from graphsync.plans import components, history as H
 from graphsync.schema import EDGE, NODE
 
@@ -64,3 +65,10 @@ def test_changes_of_delivered_drops(spark, data_dir, scratch):
     assert {(r[0], (r[1], r[2]), (r[3], r[4]), r[5], r[6]) for r in got} == want and len(got) == len(want) > 10
     assert {tuple(r["v"]): tuple(r["root"]) for r in components.last(spark, scratch)[1].collect()} == final
     assert jobs.component_changes(spark, base, scratch).isEmpty()
+
+
+def test_roots_of_many_graphs_at_once(spark):
+    """The same numbers in another part are other nodes, and may be joined otherwise."""
+    edges = spark.createDataFrame([(0, 1, 2), (0, 3, 2), (1, 2, 3), (1, 4, 5)], "part int, v bigint, u bigint")
+    got = {(r["part"], r["v"]): r["root"] for r in component_roots(edges, ("part",)).collect()}
+    assert got == {(0, 1): 1, (0, 2): 1, (0, 3): 1, (1, 2): 2, (1, 3): 2, (1, 4): 4, (1, 5): 4}
