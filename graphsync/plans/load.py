@@ -45,8 +45,11 @@ DANGLING = "dangling"
 
 
 def node_row_fates(node_rows: DataFrame) -> DataFrame:
-    """Delivered node rows, validated, with ``fate`` = reason or ``valid``."""
-    v = validate(node_rows, NODE)
+    """Delivered node rows, validated, with ``fate`` = reason or ``valid``.
+
+    Properties stay text here; only the winning versions are decoded.
+    """
+    v = validate(node_rows, NODE).drop("properties")
     return v.withColumn("fate", F.coalesce(F.col("reason"), F.lit(VALID))).drop("reason")
 
 
@@ -54,13 +57,11 @@ def edge_row_fates(edge_rows: DataFrame, node_rows: DataFrame) -> DataFrame:
     """Delivered edge rows with ``fate``: ``dangling`` (with ``endpoint_reason``), a reject
     reason, or ``valid``. Only rows that pass the endpoint check are validated."""
     e = with_endpoint_reason(edge_rows, node_rows.select("nodelabel", "nodename"))
-    v = validate(e, EDGE)
+    v = validate(e, EDGE).drop("properties")
     fate = F.when(F.col("endpoint_reason").isNotNull(), F.lit(DANGLING)).otherwise(
         F.coalesce(F.col("reason"), F.lit(VALID))
     )
-    return v.withColumn("fate", fate).withColumn(
-        "properties", F.when(fate == VALID, F.col("properties"))
-    ).drop("reason")
+    return v.withColumn("fate", fate).drop("reason")
 
 
 def latest_nodes(node_rows: DataFrame) -> DataFrame:

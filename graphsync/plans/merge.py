@@ -72,14 +72,21 @@ def edge_changes(latest_edges: DataFrame, stored_edges: DataFrame, node_table: D
     Columns: key, action, outcome (``missing_endpoint`` for creates lacking an endpoint in
     ``node_table``, else the action), edgeId, nodeIdFrom, nodeIdTo, old/new properties and
     timestamps, versions, and ``last_drop`` if the records have it.
+
+    Endpoints are looked up for the keys alone, so that properties are moved only once.
     """
-    c = classify(latest_edges, stored_edges, EDGE)
-    base = c.select(
+    key = list(EDGE_KEY)
+    new = latest_edges.select(*key).join(stored_edges.select(*key), key, "left_anti")
+    ends = resolve_endpoints(new, node_table).select(*key, F.col("nodeIdFrom").alias("_from"), F.col("nodeIdTo").alias("_to"))
+    c = classify(latest_edges, stored_edges, EDGE).join(ends, key, "left")
+    is_new, ok = F.col("action") == CREATE, F.col("_from").isNotNull() & F.col("_to").isNotNull()
+    return c.select(
         *EDGE_KEY,
         "action",
-        F.col("stored_edgeId").alias("edgeId"),
-        F.col("stored_nodeIdFrom").alias("nodeIdFrom"),
-        F.col("stored_nodeIdTo").alias("nodeIdTo"),
+        F.when(is_new & ~ok, F.lit(MISSING_ENDPOINT)).otherwise(F.col("action")).alias("outcome"),
+        F.when(~is_new, F.col("stored_edgeId")).when(ok, stable_id("e-", *[F.col(k) for k in EDGE_KEY])).alias("edgeId"),
+        F.when(is_new, F.col("_from")).otherwise(F.col("stored_nodeIdFrom")).alias("nodeIdFrom"),
+        F.when(is_new, F.col("_to")).otherwise(F.col("stored_nodeIdTo")).alias("nodeIdTo"),
         F.col("stored_properties").alias("old_properties"),
         F.col("properties").alias("new_properties"),
         F.col("stored_timestamp").alias("old_ts"),
@@ -88,27 +95,6 @@ def edge_changes(latest_edges: DataFrame, stored_edges: DataFrame, node_table: D
         "versions",
         *_drop_of(c),
     )
-    creates = resolve_endpoints(
-        base.where(F.col("action") == CREATE).drop("nodeIdFrom", "nodeIdTo"), node_table
-    )
-    ok = F.col("nodeIdFrom").isNotNull() & F.col("nodeIdTo").isNotNull()
-    creates = creates.select(
-        *EDGE_KEY,
-        "action",
-        F.when(ok, F.lit(CREATE)).otherwise(F.lit(MISSING_ENDPOINT)).alias("outcome"),
-        F.when(ok, stable_id("e-", *[F.col(k) for k in EDGE_KEY])).alias("edgeId"),
-        "nodeIdFrom",
-        "nodeIdTo",
-        "old_properties",
-        "new_properties",
-        "old_ts",
-        "new_ts",
-        "new_text",
-        "versions",
-        *_drop_of(base),
-    )
-    others = base.where(F.col("action") != CREATE).withColumn("outcome", F.col("action"))
-    return others.unionByName(creates)
 
 
 def apply_edge_changes(stored_edges: DataFrame, changes: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def _call_writer(write_batch, task: str, attempt: int, key):
     def run(pdf):
         import pandas as pd
 
-        records = pdf.sort_values(list(key)).reset_index(drop=True)
+        records = pdf.drop(columns="bucket", errors="ignore").sort_values(list(key)).reset_index(drop=True)
         try:
             res = pd.DataFrame(write_batch(task, attempt, records)).reset_index(drop=True)
             if len(res) != len(records):
@@ -77,10 +77,12 @@ def send_attempt(records: DataFrame, task: str, attempt: int, write_batch, batch
     """
     key = (*_key_of(task), *more_key)
     batched = records if "batch" in records.columns else assign_batches(
-        records.withColumn("task", F.lit(task)), key, batch_size=batch_size, buckets=buckets).drop("task", "bucket")
+        records.withColumn("task", F.lit(task)), key, batch_size=batch_size, buckets=buckets).drop("task")
     key_ddl = ", ".join(f"{c} {records.schema[c].dataType.simpleString()}" for c in key)
     schema = f"{key_ddl}, timestamp bigint, batch bigint, {ACK_FIELDS}"
-    acks = batched.groupBy("batch").applyInPandas(_call_writer(write_batch, task, attempt, key), schema)
+    # Records already lie together by bucket, so grouping by it too doesn't move them again.
+    group = [c for c in ("bucket", "batch") if c in batched.columns]
+    acks = batched.groupBy(*group).applyInPandas(_call_writer(write_batch, task, attempt, key), schema)
     return acks.select(F.lit(task).alias("task"), F.lit(attempt).alias("attempt"), "*")
 
 
@@ -196,11 +198,9 @@ class FolderStore:
         schema = pa.schema([(c, pa.string()) for c in key] + [("properties", prop), ("timestamp", pa.int64())])
         table = pa.table({
             **{c: pa.array(records[c].tolist(), pa.string()) for c in key},
-            "properties": pa.array([None if p is None else [dict(e) for e in p] for p in records["properties"]], prop),
+            "properties": pa.array([None if p is None else list(p) for p in records["properties"]], prop),
             "timestamp": pa.array(records["timestamp"].tolist(), pa.int64()),
         }, schema=schema)
         pq.write_table(table, f"{folder}/batch-{name}.parquet", filesystem=filesystem)
-        ids = records[key].astype(str).agg("\x1f".join, axis=1).map(
-            lambda s: hashlib.sha256(s.encode("utf-8")).hexdigest()
-        )
+        ids = [hashlib.sha256("\x1f".join(k).encode("utf-8")).hexdigest() for k in zip(*(records[c].astype(str) for c in key))]
         return pd.DataFrame({"status": "SUCCESS", "statusMessage": None, "entityId": ids})

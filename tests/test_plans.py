@@ -3,6 +3,8 @@ and pushed-down scans for point reads."""
 
 from graphsync.jobs import store
 from graphsync.plans import load as L
+from graphsync.plans import merge
+from graphsync.schema import EDGE_KEY
 from graphsync.sources import tables
 
 
@@ -24,6 +26,15 @@ def test_load_plans_stay_on_the_jvm(spark, data_dir):
             assert bad not in p
 
 
+def test_endpoints_are_looked_up_without_properties(spark, data_dir, monkeypatch):
+    nd, ed, gn, ge = (read(spark, f"{data_dir}/sf0.001") for read in (
+        tables.node_deliveries, tables.edge_deliveries, tables.graph_nodes, tables.graph_edges))
+    looked_up, resolve = [], merge.resolve_endpoints
+    monkeypatch.setattr(merge, "resolve_endpoints", lambda creates, nodes: looked_up.append(creates.columns) or resolve(creates, nodes))
+    merge.edge_changes(L.latest_edges(ed, nd), ge, gn)
+    assert looked_up == [list(EDGE_KEY)]
+
+
 def test_point_read_pushes_the_key_to_the_scan(spark, data_dir):
     df = store.get_node(spark, f"{data_dir}/sf0.001")
     p = _plan(df)

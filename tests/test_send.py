@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from graphsync.operators.batches import assign_batches
-from graphsync.plans.send import FolderStore, resume_sends, send_with_retry
+from graphsync.plans.send import FolderStore, resume_sends, send_attempt, send_with_retry
 from graphsync.operators.writes import retry_set
 from graphsync.sources import tables
 
@@ -38,6 +38,11 @@ def test_batches_are_bounded(spark):
     assert max(counts) <= 1000 and sum(counts) == 2501 and len(counts) <= 3 + 8
 
 
+def test_an_attempt_moves_its_records_once(spark):
+    sent = send_attempt(_records(spark, 30), "InsertNodes", 1, Flaky("p00007"))
+    assert sent._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_transient_failure_is_retried(spark, scratch):
     res = send_with_retry(spark, {"InsertNodes": _records(spark, 30)}, Flaky("p00007"), scratch)
     by_attempt = {(r["attempt"], r["status"]): r["count"] for r in res.acks.groupBy("attempt", "status").count().collect()}
